@@ -43,3 +43,44 @@ def pin(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``cellscope`` importable in Python workers (once per SparkContext).
+
+    Jobs that run NumPy code inside ``mapInArrow`` need the package on every
+    executor. The package is zipped and added with ``addPyFile``; the archive
+    goes to the shared checkpoint folder when that is a local or ``file:``
+    path, else to a driver-side file that Spark serves to executors."""
+    import importlib.util
+    import io
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if importlib.util.find_spec("cellscope") is None:
+        return
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or not os.path.isdir(local_root):
+        local_root = tempfile.mkdtemp(prefix="cellscope-lib-")
+    target = os.path.join(local_root, f"cellscope-lib-{uuid.uuid4().hex[:12]}.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
