@@ -105,3 +105,70 @@ def augment_images(
     per_epoch = resized.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     params = im.augmentation_params(per_epoch, seed)
     return im.augment_batch_images(params).select("image_id", "epoch", "label", "pixels")
+
+
+# ------------------------------------------------------------------ byte copies
+def _content_keyed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Non-empty files at any depth below a class folder, keyed by a SHA-256
+    digest and length of their bytes (equal keys mean equal content)."""
+    files, root = _archive(spark, tables_dir)
+    from cellscope.sources.archive import NEGATIVE_CLASS, POSITIVE_CLASS, with_archive_columns
+
+    df = with_archive_columns(files, root).where(
+        (F.col("depth") >= 1) & F.col("top").isin(POSITIVE_CLASS, NEGATIVE_CLASS) & (F.col("length") > 0)
+    )
+    return df.withColumn("content_key", F.sha2(F.col("content"), 256)).drop("content"), root
+
+
+def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose bytes equal another file's: path, group_path (smallest
+    path of the group), n_copies and the file's class folder. Groups are
+    aggregated first (partial aggregation absorbs a hot group); the join back
+    to files is planned by AQE, which splits a skewed key."""
+    keyed, _ = _content_keyed(spark, tables_dir)
+    groups = (
+        keyed.groupBy("content_key", "length")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.min("path").alias("group_path"))
+        .where(F.col("n_copies") >= 2)
+    )
+    return keyed.join(groups, ["content_key", "length"]).select(
+        "path", "group_path", F.col("n_copies").cast("bigint"), F.col("top").alias("class_name")
+    )
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content groups filed under both classes."""
+    from cellscope.sources.archive import NEGATIVE_CLASS, POSITIVE_CLASS
+
+    keyed, _ = _content_keyed(spark, tables_dir)
+    return (
+        keyed.groupBy("content_key", "length")
+        .agg(
+            F.min("path").alias("group_path"),
+            F.count_if(F.col("top") == POSITIVE_CLASS).alias("n_parasitized"),
+            F.count_if(F.col("top") == NEGATIVE_CLASS).alias("n_uninfected"),
+        )
+        .where((F.col("n_parasitized") > 0) & (F.col("n_uninfected") > 0))
+        .select("group_path", F.col("n_parasitized").cast("bigint"), F.col("n_uninfected").cast("bigint"))
+    )
+
+
+def split_leakage(spark: SparkSession, tables_dir: str, fraction: float = 0.2) -> DataFrame:
+    """Identical non-empty content in both the training and validation split."""
+    files, root = _archive(spark, tables_dir)
+    split = ds.split_candidates(files.select("path", "length"), root, fraction).select("path", "image_id", "split")
+    keyed = (
+        files.where(F.col("length") > 0)
+        .select("path", "length", F.sha2(F.col("content"), 256).alias("content_key"))
+        .join(split, "path")
+    )
+    return (
+        keyed.groupBy("content_key", "length")
+        .agg(
+            F.min("image_id").alias("group_path"),
+            F.count_if(F.col("split") == "training").alias("n_training"),
+            F.count_if(F.col("split") == "validation").alias("n_validation"),
+        )
+        .where((F.col("n_training") > 0) & (F.col("n_validation") > 0))
+        .select("group_path", F.col("n_training").cast("bigint"), F.col("n_validation").cast("bigint"))
+    )
