@@ -97,3 +97,95 @@ def evaluate_classifier(spark: SparkSession, tables_dir: str, output: str | None
     output = output or scratch_path(spark, "evaluation")
     ev.evaluate_runs(matched(spark, tables_dir)).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+# ------------------------------------------------------------------ reference SQL
+ALIGNED_SQL = """
+WITH root AS (
+  SELECT regexp_extract(min(path), '^(.*/)(Parasitized|Uninfected)/', 1) AS r
+  FROM cell_images WHERE regexp_matches(path, '/(Parasitized|Uninfected)/')
+), files AS (
+  SELECT path, CASE WHEN starts_with(path, root.r || 'Parasitized/') THEN 1 ELSE 0 END AS label
+  FROM cell_images, root
+), runs AS (
+  SELECT run_id, arg_max(positive_class, updated_at) AS positive_class FROM training_runs GROUP BY run_id
+), s AS (
+  SELECT DISTINCT run_id, image_path, epoch, score, scored_at FROM image_scores
+)
+SELECT s.run_id, s.epoch, f.path, f.label::INTEGER AS label,
+       CASE WHEN r.positive_class = 'Uninfected' THEN 1.0 - s.score::DOUBLE ELSE s.score::DOUBLE END AS score
+FROM s JOIN files f ON f.path = url_decode(s.image_path)
+LEFT JOIN runs r ON r.run_id = s.run_id
+WHERE s.score IS NOT NULL AND NOT (lower(s.score::VARCHAR) IN ('nan', '-nan'))
+"""
+
+ALIGN_PREDICTIONS_SQL = ALIGNED_SQL
+
+THRESHOLD_SCORES_SQL = f"SELECT *, (score > 0.5)::INTEGER AS prediction FROM ({ALIGNED_SQL})"
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT run_id, epoch,
+  count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn,
+  count(*) FILTER (WHERE label = 0 AND prediction = 1)::BIGINT AS fp,
+  count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn,
+  count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp
+FROM ({THRESHOLD_SCORES_SQL}) GROUP BY run_id, epoch
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT run_id, epoch, l AS label, p AS prediction,
+  (CASE WHEN l = 0 AND p = 0 THEN tn WHEN l = 0 THEN fp WHEN p = 0 THEN fn ELSE tp END)::BIGINT AS n
+FROM ({CONFUSION_COUNTS_SQL}), (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) cells(l, p)
+"""
+
+BINARY_METRICS_SQL = f"""
+SELECT run_id, epoch, tn, fp, fn, tp,
+  CASE WHEN n = 0 THEN NULL ELSE (tp + tn) / n END AS accuracy,
+  coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+  coalesce(tn / nullif(tn + fp, 0), 0.0) AS specificity,
+  coalesce(2.0 * (coalesce(tp / nullif(tp + fp, 0), 0.0)) * (coalesce(tp / nullif(tp + fn, 0), 0.0))
+           / nullif(coalesce(tp / nullif(tp + fp, 0), 0.0) + coalesce(tp / nullif(tp + fn, 0), 0.0), 0), 0.0) AS f1,
+  CASE WHEN n = 0 THEN NULL ELSE (fp + fn) / n END AS error_rate,
+  fn / nullif(tp + fn, 0) AS miss_rate
+FROM (SELECT *, (tn + fp + fn + tp)::DOUBLE AS n FROM ({CONFUSION_COUNTS_SQL}))
+"""
+
+LOG_LOSS_SQL = f"""
+SELECT run_id, epoch, count(*)::BIGINT AS n,
+  avg(-(label * ln(least(greatest(score, 1e-7), 1 - 1e-7))
+        + (1 - label) * ln(1 - least(greatest(score, 1e-7), 1 - 1e-7)))) AS log_loss
+FROM ({ALIGNED_SQL}) GROUP BY run_id, epoch
+"""
+
+ROC_AUC_SQL = f"""
+SELECT run_id, epoch, P::BIGINT AS n_positive, N::BIGINT AS n_negative,
+  CASE WHEN P = 0 OR N = 0 THEN NULL ELSE a2 / (2.0 * P * N) END AS auc
+FROM (
+  SELECT run_id, epoch, sum(pos) AS P, sum(neg) AS N, sum(neg * (2 * cum_pos - pos))::DOUBLE AS a2
+  FROM (
+    SELECT *, sum(pos) OVER (PARTITION BY run_id, epoch ORDER BY score DESC) AS cum_pos
+    FROM (SELECT run_id, epoch, score, count(*) FILTER (WHERE label = 1) AS pos,
+                 count(*) FILTER (WHERE label = 0) AS neg
+          FROM ({ALIGNED_SQL}) GROUP BY run_id, epoch, score)
+  ) GROUP BY run_id, epoch
+)
+"""
+
+INVALID_SCORES_SQL = """
+SELECT run_id, epoch, count(*)::BIGINT AS n,
+  count(*) FILTER (WHERE score IS NULL)::BIGINT AS n_null,
+  count(*) FILTER (WHERE (lower(score::VARCHAR) IN ('nan', '-nan')))::BIGINT AS n_nan,
+  count(*) FILTER (WHERE NOT (lower(score::VARCHAR) IN ('nan', '-nan')) AND (score < 0 OR score > 1))::BIGINT AS n_out_of_range,
+  count(DISTINCT score) FILTER (WHERE NOT (lower(score::VARCHAR) IN ('nan', '-nan')) AND score BETWEEN 0 AND 1)::BIGINT AS distinct_scores,
+  count(*) FILTER (WHERE NOT (lower(score::VARCHAR) IN ('nan', '-nan')) AND score BETWEEN 0 AND 1) = 0 AS all_invalid,
+  count(DISTINCT score) FILTER (WHERE NOT (lower(score::VARCHAR) IN ('nan', '-nan')) AND score BETWEEN 0 AND 1) = 1 AS constant
+FROM (SELECT DISTINCT run_id, image_path, epoch, score, scored_at FROM image_scores)
+GROUP BY run_id, epoch
+"""
+
+UNMATCHED_SCORES_SQL = """
+SELECT run_id, image_path, count(*)::BIGINT AS n_rows FROM image_scores s
+WHERE NOT EXISTS (SELECT 1 FROM cell_images c WHERE c.path = url_decode(s.image_path))
+GROUP BY run_id, image_path
+"""
