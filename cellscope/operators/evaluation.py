@@ -39,12 +39,19 @@ def is_valid_score(score: Column) -> Column:
 
 
 # ------------------------------------------------------------------ alignment
-def matched_scores(scores: DataFrame, files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
+def matched_scores(
+    scores: DataFrame, files: DataFrame, runs: DataFrame, root: str, valid_only: bool = False
+) -> DataFrame:
     """Distinct score rows matched to archive files by percent-decoded path.
 
     Returns run_id, epoch, path, label, score (oriented to the positive class,
-    double; null and NaN kept) and image_path. Unmatched rows are dropped."""
-    distinct = scores.select("run_id", "image_path", "epoch", "score", "scored_at").distinct()
+    double) and image_path. Unmatched rows are dropped. Null and NaN scores are
+    kept unless ``valid_only``, which drops them before the distinct and the
+    join (the null test reaches the Parquet scan)."""
+    picked = scores.select("run_id", "image_path", "epoch", "score", "scored_at")
+    if valid_only:
+        picked = picked.where(is_valid_score(F.col("score")))
+    distinct = picked.distinct()
     truth = with_archive_columns(files.select("path"), root).select(
         "path", F.when(F.col("top") == F.lit(POSITIVE_CLASS), 1).otherwise(0).alias("label")
     )
@@ -71,10 +78,8 @@ def matched_scores(scores: DataFrame, files: DataFrame, runs: DataFrame, root: s
 
 def align_predictions(scores: DataFrame, files: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     """run_id, epoch, path, label, score for every valid matched score row."""
-    return (
-        matched_scores(scores, files, runs, root)
-        .where(is_valid_score(F.col("score")))
-        .select("run_id", "epoch", "path", "label", "score")
+    return matched_scores(scores, files, runs, root, valid_only=True).select(
+        "run_id", "epoch", "path", "label", "score"
     )
 
 
