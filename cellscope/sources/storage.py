@@ -1,9 +1,9 @@
 """Shared storage locations for intermediate tables and streaming checkpoints.
 
 Jobs cut long lineage and keep streaming state in the shared folder that the
-cluster names in ``spark.checkpoint.dir``. Nothing here sets that folder; a
-session without one is an error, so no job silently writes to a machine-local
-temporary directory.
+cluster names in ``spark.checkpoint.dir``. On a cluster, a session without
+one is an error, so no job silently writes to a machine-local temporary
+directory; only a ``local[...]`` session gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +21,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the shared folder.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellscope-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; cellscope needs a shared folder "
