@@ -7,11 +7,11 @@ bands; documents that agree on a band are candidates, and every link is
 confirmed on the full sets.
 
 Documents with equal sets form one class and are compared once. Within a band's
-group nobody lists all pairs. A class's own runs, those that no other candidate
-has, bound its similarity to anyone, so the class with the fewest is the one
-most others can link to: all are compared with it first. Only classes that
-remain in another component, and whose bound still allows a link, are then
-compared with the rest of their group.
+group nobody lists all pairs. All are compared with the group's centre first,
+the class that meets most others. Only classes that this leaves in another
+component are compared with more of their group, and only where two exact bounds
+still allow a link: the runs that no other candidate has, and the distances of
+both to the centre.
 """
 
 from __future__ import annotations
@@ -129,15 +129,15 @@ def _may_link(n_a: Column, own_a: Column, n_b: Column, own_b: Column, percent: i
     return 100 * shared >= percent * (n_a + n_b - shared)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose full sets reach the similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` with the sizes of the intersection (``both``) and union
+    (``all``) of their full sets."""
     left = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-    sized = both.select(
-        "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("n"), (F.size("set_a") + F.size("set_b")).alias("total")
-    )
-    return sized.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    joined = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+    sized = joined.select("a", "b", shared.alias("both"), (F.size("set_a") + F.size("set_b")).alias("total"))
+    return sized.select("a", "b", "both", (F.col("total") - F.col("both")).alias("all"))
 
 
 def near_duplicates(
@@ -181,40 +181,52 @@ def near_duplicates(
         .agg(F.count(F.lit(1)).alias("own"))
     )
     members = members.join(alone, "class_id", "left").fillna(0, ["own"])
-    centre = members.groupBy("band").agg(F.min(F.struct("own", "class_id", "n_shingles")).alias("c"))
+    # Whoever meets most others over all bands lies nearest to the middle of its group.
+    meets = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band")
+    members = members.join(meets.groupBy("class_id").agg(F.sum("n").alias("meets")), "class_id")
+    centre = members.groupBy("band").agg(
+        F.max(F.struct("meets", "class_id", "n_shingles", "own")).alias("c"), F.min("own").alias("least_own")
+    )
     bounded = pin(
-        members.join(centre, "band").where(100 * (F.col("n_shingles") - F.col("own")) >= percent * (F.col("n_shingles") + F.col("c.own")))
+        members.join(centre, "band").where(
+            100 * (F.col("n_shingles") - F.col("own")) >= percent * (F.col("n_shingles") + F.col("least_own"))
+        )
+    )
+    to_centre = bounded.where(F.col("class_id") != F.col("c.class_id")).select(
+        F.col("class_id").alias("a"), F.col("c.class_id").alias("b")
     )
-    to_centre = bounded.where(
-        (F.col("class_id") != F.col("c.class_id"))
-        & _may_link(F.col("n_shingles"), F.col("own"), F.col("c.n_shingles"), F.col("c.own"), percent)
-    ).select(F.col("class_id").alias("a"), F.col("c.class_id").alias("b"))
-    links = pin(_confirmed(to_centre, sets, percent))
+    near_centre = pin(_compared(to_centre, sets))
+    linked = 100 * F.col("both") >= percent * F.col("all")
+    links = near_centre.where(linked).select("a", "b")
 
     parts = connected_components(links)
-    placed = bounded.join(parts, bounded["class_id"] == parts["node"], "left").select(
-        "band", "class_id", "n_shingles", "own", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part")
+    far = near_centre.select(F.col("a").alias("class_id"), F.col("b").alias("centre"), (1 - F.col("both") / F.col("all")).alias("far"))
+    placed = (
+        bounded.join(parts, bounded["class_id"] == parts["node"], "left")
+        .select("band", "class_id", "n_shingles", "own", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part"))
+        .join(far, ["class_id", "centre"], "left")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("band")
     placed = pin(placed.join(split, "band"))
     main = placed.where("class_id = centre").select("band", F.col("part").alias("main"))
-    apart = placed.join(main, "band", "left").where("main is null or part <> main")
-    one = apart.select("band", *[F.col(c).alias(f"{c}_1") for c in ("class_id", "n_shingles", "own", "part")])
-    rest = one.join(placed, "band").where(
+    apart = placed.where("class_id <> centre").join(main, "band", "left").where("main is null or part <> main")
+    one = apart.select("band", *[F.col(c).alias(f"{c}_1") for c in ("class_id", "n_shingles", "own", "part", "far")])
+    # The Jaccard distance is a metric: two sets whose distances to the centre
+    # differ by more than a link allows cannot be linked.
+    rest = one.join(placed.where("class_id <> centre"), "band").where(
         (F.col("part") != F.col("part_1"))
-        & (F.col("class_id_1") != F.col("centre"))
-        & (F.col("class_id") != F.col("centre"))
+        & (F.abs(F.col("far") - F.col("far_1")) <= 1 - percent / 100 + 1e-9)
         & _may_link(F.col("n_shingles_1"), F.col("own_1"), F.col("n_shingles"), F.col("own"), percent)
     )
     rest = rest.select(F.greatest("class_id", "class_id_1").alias("a"), F.least("class_id", "class_id_1").alias("b"))
-    parts = connected_components(links.union(_confirmed(rest, sets, percent)))
+    parts = connected_components(links.union(_compared(rest, sets).where(linked).select("a", "b")))
 
     named_parts = classes.join(parts, classes["class_id"] == parts["node"], "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id")
     )
-    linked = sketches.drop("bands").join(named_parts, key, "left")
+    found = sketches.drop("bands").join(named_parts, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return linked.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
