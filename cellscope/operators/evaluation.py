@@ -345,27 +345,26 @@ def roc_curve(aligned: DataFrame, by=GROUP, drop_intermediate: bool = True) -> D
 
 
 # ------------------------------------------------------------------ approximate AUC
-def _score_bin(score: Column, resolution: int) -> Column:
-    """Monotone bin of a score in [0, 1] with log-spaced widths towards both 0
-    and 1, where sigmoid outputs pile up: ``resolution`` bins per halving of
-    the distance to the nearer end. Equal scores always share a bin."""
-    low = F.floor(F.log2(F.greatest(score, F.lit(1e-300))) * F.lit(resolution))
-    high = -F.floor(F.log2(F.greatest(F.lit(1.0) - score, F.lit(1e-300))) * F.lit(resolution))
-    return (
-        F.when(score <= F.lit(0.5), F.struct(F.lit(0).alias("side"), low.alias("b")))
-        .otherwise(F.struct(F.lit(1).alias("side"), high.alias("b")))
-    )
-
-
-def approx_roc_auc(aligned: DataFrame, by=GROUP, resolution: int = 1024) -> DataFrame:
+def approx_roc_auc(aligned: DataFrame, by=GROUP, bins: int = 250) -> DataFrame:
     """AUC from a histogram of scores; pairs inside one bin count half.
 
-    A bin spans a relative width of 2**(1/resolution) of the distance to the
-    nearer end of [0, 1], so the error is at most half the share of
-    positive-negative pairs whose scores differ yet share a bin. Each group has
-    a bounded number of bins, so the ordering runs over bins, not rows."""
+    Bin edges are quantiles of each group's positive scores, and a score equal to
+    an edge has a bin of its own. The scores between two edges therefore hold at
+    most one part in ``bins`` of the positives, wherever scores crowd, and the
+    error is at most half of that. Ordering runs over bins, not rows."""
     by = list(by)
-    hist = aligned.groupBy(*by, _score_bin(F.col("score"), resolution).alias("bin")).agg(
+    levels = [i / bins for i in range(bins + 1)]
+    rows = aligned.select(*by, "label", F.col("score").cast("double").alias("_score"))
+    edges = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(
+        F.percentile_approx(F.when(F.col("label") == 1, F.col("_score")), levels, 20 * bins).alias("_edges")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    binned = rows.join(edges, same, "left").withColumn(
+        "_edges", F.array_distinct(F.coalesce("_edges", F.array().cast("array<double>")))
+    )
+    below = F.size(F.filter("_edges", lambda e: e < F.col("_score")))
+    own = F.array_contains("_edges", F.col("_score"))
+    hist = binned.groupBy(*by, F.struct(below.alias("below"), own.alias("own")).alias("bin")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
     at_or_above = Window.partitionBy(*by).orderBy(F.col("bin").desc()).rowsBetween(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellscope.operators import history as hist
 from cellscope.operators import registry as reg
 from cellscope.sources.archive import archive_root, image_candidates
-from cellscope.sources.storage import scratch_path
+from cellscope.sources.storage import read_if_there, scratch_path
 from cellscope.sources.tables import cell_images, training_history, training_runs
 
 
@@ -37,10 +37,7 @@ def latest_run_status(spark: SparkSession, tables_dir: str, output: str | None =
     each run's row in place and never duplicates it."""
     output = output or scratch_path(spark, "runs")
     fresh = reg.latest_run_status(training_runs(spark, tables_dir))
-    try:
-        previous = spark.read.parquet(output)
-    except Exception:
-        previous = None
+    previous = read_if_there(spark, output)
     if previous is not None:
         # Merge: the newer current row wins; stop counts come from the full
         # registry, which is append-only and so already includes earlier ones.

@@ -96,7 +96,7 @@ def augmentation_params(spark: SparkSession, tables_dir: str, epochs: int = 25,
 
 
 def augment_images(
-    spark: SparkSession, tables_dir: str, epochs: int = 1, seed: int = 42, image_size: int = 128
+    spark: SparkSession, tables_dir: str, epochs: int = 25, seed: int = 42, image_size: int = 128
 ) -> DataFrame:
     """Training images resized to ``image_size``, then per epoch one random
     combined warp, a random mirror and /255. Validation rows are not augmented."""

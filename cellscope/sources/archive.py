@@ -14,6 +14,8 @@ listing never reads ``content`` unless a later step asks for it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +30,19 @@ IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "ppm", "tif", "tiff")
 
 
 def archive_root(files: DataFrame, path_col: str = "path") -> str:
-    """Longest common folder of all paths, ending with ``/``.
-
-    The common prefix of a set of strings equals that of its smallest and
-    largest member, so this is one global min/max aggregate. Pass the root
-    explicitly when the archive may hold a single class folder and no root file.
-    """
-    row = files.agg(F.min(path_col).alias("lo"), F.max(path_col).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        raise ValueError("empty archive listing: the root cannot be inferred")
-    n = 0
-    for a, b in zip(lo, hi):
-        if a != b:
-            break
-        n += 1
-    prefix = lo[:n]
-    cut = prefix.rfind("/")
-    if cut < 0:
-        raise ValueError("paths share no folder")
-    return prefix[: cut + 1]
+    """The folder that holds the class folders, ending with ``/``.
+
+    It is what stands before the first class folder of a path, so one class folder
+    is enough to find it. If no file lies in a class folder, it is the longest
+    common folder of all paths; for an empty listing it is ``/``."""
+    path = F.col(path_col)
+    above = F.regexp_extract(path, rf"^(.*?/)(?:{POSITIVE_CLASS}|{NEGATIVE_CLASS})/", 1)
+    found = F.when(above != "", F.struct(F.length(above).alias("size"), above.alias("root")))
+    row = files.agg(F.min(found).alias("best"), F.min(path).alias("lo"), F.max(path).alias("hi")).first()
+    if row["best"] is not None:
+        return row["best"]["root"]
+    # The common prefix of a set of strings is that of its smallest and largest.
+    return os.path.commonprefix([row["lo"] or "", row["hi"] or ""]).rpartition("/")[0] + "/"
 
 
 def _normalised_root(root: str) -> str:

@@ -40,16 +40,20 @@ from cellscope.sources.tables import model_weights, table_path, training_runs
 PATIENCE = 5
 
 
-def file_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """One table of a tables folder read as a stream of Parquet files: files
-    named like the table are picked up as they land in the folder."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+def file_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """One table of a tables folder read as a stream of Parquet files.
+
+    A table that is a folder is streamed from there; one that is a single file is
+    picked up, with later files named like it, from the tables folder.
+    ``max_files`` limits the files of a micro-batch; by default it takes all."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
 def _batch_writer(output: str, transform, partition_by=None):
@@ -125,20 +129,25 @@ def start_image_scoring(
     files_stream: DataFrame, root: str, weights: dict, image_size: int, run_id: str, epoch: int,
     output: str, checkpoint: str,
 ) -> None:
-    """Score arriving decodable files with a fixed checkpoint and append the
-    scores (with run_id, epoch and time) per micro-batch."""
+    """Score arriving files with a fixed checkpoint: scores, with run, epoch and
+    time, go to ``output/scores``, empty and undecodable files to
+    ``output/quarantine``."""
     ship_library(files_stream.sparkSession)
 
-    def transform(batch: DataFrame) -> DataFrame:
-        decoded = im.decode_images(batch, root)
-        return (
-            md.score_images(decoded, weights, image_size)
-            .withColumn("run_id", F.lit(run_id))
-            .withColumn("epoch", F.lit(int(epoch)))
-            .withColumn("scored_at", F.current_timestamp())
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = im.decoded_candidates(batch, root).persist()
+        try:
+            scored = md.score_images(decoded.where("reason is null"), weights, image_size).withColumns(
+                {"run_id": F.lit(run_id), "epoch": F.lit(int(epoch)), "scored_at": F.current_timestamp()}
+            )
+            scored.write.mode("overwrite").parquet(f"{output}/scores/batch={batch_id}")
+            decoded.where("reason is not null").select(
+                "path", "reason", "length", F.col("modificationTime").alias("modification_time")
+            ).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        finally:
+            decoded.unpersist()
 
-    _run_available(files_stream, _batch_writer(output, transform), checkpoint)
+    _run_available(files_stream, write, checkpoint)
 
 
 def stream_score_cell_images(
@@ -153,7 +162,7 @@ def stream_score_cell_images(
         file_stream(spark, tables_dir, "cell_images"), root, weights, int(config["image_size"]),
         run_id, epoch, output, f"{output}/_checkpoint",
     )
-    return _read_batches(spark, output).select("image_id", "label", "score")
+    return _read_batches(spark, f"{output}/scores").select("image_id", "label", "score")
 
 
 # ------------------------------------------------------------------ run monitor
