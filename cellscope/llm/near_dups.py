@@ -8,10 +8,10 @@ confirmed on the full sets.
 
 Documents with equal sets form one class and are compared once. Within a band's
 group nobody lists all pairs. All are compared with the group's centre first,
-the class that meets most others. Only classes that this leaves in another
-component are compared with more of their group, and only where two exact bounds
-still allow a link: the runs that no other candidate has, and the distances of
-both to the centre.
+the class that meets most others. Groups that this leaves in several components
+are compared in blocks of bounded size, by matrix products; only links between
+different components leave a task. Classes whose own runs, those that no other
+candidate has, rule out any link take no part.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.components import connected_components
@@ -31,6 +31,8 @@ from cellscope.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
 UNIVERSE = 1 << 20
+#: Sets in a block, and shingles in a step, of the comparison within a group.
+BLOCK_SETS, MATRIX_COLUMNS = 512, 4096
 _ID_BITS = np.uint64(12)
 
 
@@ -123,10 +125,45 @@ def _sets(width: int):
     return scan
 
 
-def _may_link(n_a: Column, own_a: Column, n_b: Column, own_b: Column, percent: int) -> Column:
-    """Whether two sets can reach the similarity, given the runs only one of them has."""
-    shared = F.least(n_a - own_a, n_b - own_b)
-    return 100 * shared >= percent * (n_a + n_b - shared)
+def _links_between(percent: int):
+    """Links between different parts among the sets of two blocks, from products of
+    their 0/1 matrices over the shingles that at least two of them hold."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, parts = table["class_id"].to_numpy(), table["part"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(ids)), sizes)
+        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+        order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0) :]
+        row, column = row[order], column[order]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+            low, high = np.searchsorted(column, (first, first + MATRIX_COLUMNS))
+            held = np.zeros((len(ids), MATRIX_COLUMNS), np.float32)
+            held[row[low:high], column[low:high] - first] = 1
+            shared += held @ held.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        a, b = np.nonzero(linked & (parts[:, None] != parts) & (ids[:, None] > ids))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return compare
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of different parts that share a band's group. Groups
+    are compared in pairs of blocks of bounded size, and only links leave a task."""
+    groups = connected_components(placed.select(F.col("class_id").alias("a"), F.col("centre").alias("b")))
+    members = placed.groupBy("class_id").agg(F.min("part").alias("part")).join(groups, F.col("class_id") == F.col("node"))
+    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
+    dealt = (
+        members.join(sizes, "component")
+        .withColumn("own_block", F.pmod(F.xxhash64("class_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("component", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"), "class_id", "part")
+    )
+    return dealt.join(sets, "class_id").groupBy("component", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -185,7 +222,7 @@ def near_duplicates(
     meets = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band")
     members = members.join(meets.groupBy("class_id").agg(F.sum("n").alias("meets")), "class_id")
     centre = members.groupBy("band").agg(
-        F.max(F.struct("meets", "class_id", "n_shingles", "own")).alias("c"), F.min("own").alias("least_own")
+        F.max(F.struct("meets", "class_id")).alias("c"), F.min("own").alias("least_own")
     )
     bounded = pin(
         members.join(centre, "band").where(
@@ -200,26 +237,12 @@ def near_duplicates(
     links = near_centre.where(linked).select("a", "b")
 
     parts = connected_components(links)
-    far = near_centre.select(F.col("a").alias("class_id"), F.col("b").alias("centre"), (1 - F.col("both") / F.col("all")).alias("far"))
-    placed = (
-        bounded.join(parts, bounded["class_id"] == parts["node"], "left")
-        .select("band", "class_id", "n_shingles", "own", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part"))
-        .join(far, ["class_id", "centre"], "left")
+    placed = bounded.join(parts, bounded["class_id"] == parts["node"], "left").select(
+        "band", "class_id", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("band")
     placed = pin(placed.join(split, "band"))
-    main = placed.where("class_id = centre").select("band", F.col("part").alias("main"))
-    apart = placed.where("class_id <> centre").join(main, "band", "left").where("main is null or part <> main")
-    one = apart.select("band", *[F.col(c).alias(f"{c}_1") for c in ("class_id", "n_shingles", "own", "part", "far")])
-    # The Jaccard distance is a metric: two sets whose distances to the centre
-    # differ by more than a link allows cannot be linked.
-    rest = one.join(placed.where("class_id <> centre"), "band").where(
-        (F.col("part") != F.col("part_1"))
-        & (F.abs(F.col("far") - F.col("far_1")) <= 1 - percent / 100 + 1e-9)
-        & _may_link(F.col("n_shingles_1"), F.col("own_1"), F.col("n_shingles"), F.col("own"), percent)
-    )
-    rest = rest.select(F.greatest("class_id", "class_id_1").alias("a"), F.least("class_id", "class_id_1").alias("b"))
-    parts = connected_components(links.union(_compared(rest, sets).where(linked).select("a", "b")))
+    parts = connected_components(links.union(_remaining_links(placed, sets, percent)))
 
     named_parts = classes.join(parts, classes["class_id"] == parts["node"], "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id")
