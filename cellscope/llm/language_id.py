@@ -59,7 +59,8 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     value = codes
     for size in range(2, max(GRAM_BYTES) + 1):
         value = value * np.uint32(0x01000193)
-        value[: len(data) - size + 1] ^= codes[size - 1 :]
+        whole = max(len(data) - size + 1, 0)
+        value[:whole] ^= codes[size - 1 :][:whole]
         if size in GRAM_BYTES:
             mixed = value * np.uint32(0x9E3779B1)
             bucket = (mixed >> np.uint32(32 - 13)).astype(np.int64) % BUCKETS
