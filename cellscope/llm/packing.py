@@ -10,6 +10,7 @@ where each partition starts. The second pass adds the two and cuts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -26,14 +27,17 @@ from cellscope.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 #: Words whose ids a task remembers; it forgets them all when the table is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+#: A full stop or comma that ends a word is a token of its own.
+_STOP = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
 
 
 class WordIds:
     """Token ids of texts, looked up by word between ASCII white space.
 
-    The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in order. Words are encoded once each."""
+    The tokenizer ignores case, drops white space and never joins what it
+    separates, so a text's ids are those of its words in order. Words are encoded
+    once each, in lower case and without the stop that ends them."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -44,7 +48,7 @@ class WordIds:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit integers."""
-        words = (text or "").encode().split()
+        words = _STOP.sub(rb" \g<0>", (text or "").encode().lower()).split()
         known = self._ids
         fresh = [w for w in set(words) if w not in known]
         if fresh:
