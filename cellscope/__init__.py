@@ -8,9 +8,9 @@ Modules
 -------
 sources     readers for those tables and archive path parsing
 functions   column expressions and small per-row numeric helpers (PNG decoding,
-            image warps, the convolutional network's forward pass)
+            image warps, the convolutional network's forward pass and training step)
 operators   DataFrame -> DataFrame building blocks (dataset preparation, images,
-            evaluation, training-history analytics and model scoring)
+            evaluation, training, training-history analytics and scoring)
 plans       whole jobs of ``(spark, tables_dir)`` that read the tables and
             compose the operators
 streaming   Structured Streaming versions of ingest, scoring and run monitoring
