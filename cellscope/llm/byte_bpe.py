@@ -1,33 +1,36 @@
-"""Byte-level BPE with Spark's higher-order functions.
+"""Byte-level BPE: whole texts to token ids and back.
 
-Bytes travel as strings of the characters 0 to 255. A word is folded into ids by
-its merges: the adjacent pair of lowest rank becomes one piece until no pair has a
-rank. The ranks are a literal in the plan, dealt into small maps by a checksum so
-that a lookup does not search them all.
-
-Words repeat, so the frequent ones of a bounded sample are folded once, as a table
-of distinct words, and join the plan as a second literal. All other words are
-folded where they occur; the ids do not depend on the sample.
+A text is cut into words by ``PATTERN``. The bytes of each distinct word are folded
+into ids by ranked merges: the adjacent pair of lowest rank becomes one piece until
+no pair has a rank. A task remembers the words it has folded, so that the many
+repeats cost one look-up each. Ids travel as little-endian unsigned 32-bit
+integers; decoding joins the bytes that each id stands for.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from struct import pack
+
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.sources.storage import ship_library
 from cellscope.sources.tables import read_table
 
 #: How texts are cut before merging; white space is Unicode's.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SAMPLE_TEXTS, FREQUENT_WORDS = 4000, 60_000
-_MAPS = 1 << 14
-_NO_RANK = 1 << 30
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words that a task remembers, and the most characters of such a word. It forgets
+#: them all when the table is full; longer words are folded each time.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 100
+#: Rows of an output batch; bytes of a short word; more than any rank.
+_ROWS, _SHORT, _NO_RANK = 512, 64, 1 << 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,113 +39,101 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _literal(value: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def _dealt(entries: dict[str, object], kind: str) -> Column:
-    """A literal lookup table: an array of small maps."""
-    maps: list[dict[str, object]] = [{} for _ in range(_MAPS)]
-    for key, value in entries.items():
-        maps[zlib.crc32(key.encode()) % _MAPS][key] = value
-    return _literal(maps, f"array<map<string,{kind}>>")
-
-
-def _find(table: Column, key: Column) -> Column:
-    return F.get(table, (F.crc32(key.cast("binary")) % _MAPS).cast("int"))[key]
-
-
-def _fold(word: Column, ranks: Column) -> Column:
-    """Ids of one word given as a string of bytes."""
-    rank = lambda piece: F.coalesce(_find(ranks, piece), F.lit(_NO_RANK))
-    none = F.array().cast("array<int>")
-
-    def merge(state: Column, _: Column) -> Column:
-        pieces, pairs = state["pieces"], state["pairs"]
-
-        def at(j: Column) -> Column:
-            n = F.size(pieces)
-
-            def joined(piece: Column) -> Column:
-                before = F.when(j > 1, F.array(rank(F.concat(F.get(pieces, j - 2), piece)))).otherwise(none)
-                after = F.when(j + 1 < n, F.array(rank(F.concat(piece, F.get(pieces, j + 1))))).otherwise(none)
-                return F.struct(
-                    F.concat(F.slice(pieces, 1, j - 1), F.array(piece), F.slice(pieces, j + 2, n)).alias("pieces"),
-                    F.concat(F.slice(pairs, 1, F.greatest(j - 2, F.lit(0))), before, after, F.slice(pairs, j + 2, n)).alias("pairs"),
-                )
-
-            return _let(F.concat(F.get(pieces, j - 1), F.get(pieces, j)), joined)
-
-        least = F.coalesce(F.array_min(pairs), F.lit(_NO_RANK))
-        return _let(least, lambda m: F.when(m == _NO_RANK, state).otherwise(_let(F.array_position(pairs, m).cast("int"), at)))
-
-    def merged(letters: Column) -> Column:
-        pairs = F.transform(F.slice(letters, 2, F.size(letters)), lambda x, i: rank(F.concat(F.get(letters, i), x)))
-        start = F.struct(letters.alias("pieces"), pairs.alias("pairs"))
-        return F.aggregate(letters, start, merge, lambda s: F.transform(s["pieces"], rank))
-
-    return _let(_find(ranks, word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(_let(F.split(word, ""), merged)))
-
-
-def _bytes(word: Column) -> Column:
-    return F.decode(word.cast("binary"), "ISO-8859-1")
-
-
-def frequent_words(docs: DataFrame, ranks: dict[str, int], sample: int, most: int) -> dict[str, list[int]]:
-    """Ids of the ``most`` most frequent words among at most ``sample`` texts."""
-    texts = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).repartition(16)
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("word"))
-    chosen = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).repartition(16)
-    ids = _let(_dealt(ranks, "int"), lambda r: _fold(_bytes(F.col("word")), r))
-    return {r["word"]: list(r["ids"]) for r in chosen.select("word", ids.alias("ids")).collect()}
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], sample: int = SAMPLE_TEXTS, most: int = FREQUENT_WORDS) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of each whole text; null texts have none."""
-    table = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = frequent_words(texts, table, sample, most) if sample and most else {}
-    words = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    ids = _let(
-        F.struct(_dealt(table, "int").alias("ranks"), _dealt(known, "array<int>").alias("known")),
-        lambda t: F.flatten(F.transform(words, lambda w: F.coalesce(_find(t["known"], w), _fold(_bytes(w), t["ranks"])))),
-    )
-    return texts.select("doc_id", ids.alias("ids"))
-
-
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that ``ids`` stand for."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token.decode("latin-1")
-    return _let(
-        _literal(pieces, "array<string>"),
-        lambda p: F.encode(F.array_join(F.transform(ids, lambda i: F.get(p, i)), ""), "ISO-8859-1"),
-    )
-
-
-def little_endian(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """``ids`` as unsigned 32-bit integers, lowest byte first."""
-    words = [i.to_bytes(4, "little").decode("latin-1") for i in range(max(ranks.values()) + 1)]
-    return _let(
-        _literal(words, "array<string>"),
-        lambda p: F.encode(F.array_join(F.transform(ids, lambda i: F.get(p, i)), ""), "ISO-8859-1"),
-    )
+def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > _SHORT:
+        return _fold_long(word, ranks)
+    rank = ranks.get
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    pairs = [rank(word[i : i + 2], _NO_RANK) for i in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) < _NO_RANK:
+        at = pairs.index(least)
+        pieces[at] += pieces.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = rank(pieces[at - 1] + pieces[at], _NO_RANK)
+        if at < len(pairs):
+            pairs[at] = rank(pieces[at] + pieces[at + 1], _NO_RANK)
+    return [ranks[piece] for piece in pieces]
+
+
+def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with a heap of pairs: the cost grows with n log n, not with the square."""
+    size = len(word)
+    # For the first byte of each piece: where the piece ends, and where the one before it starts.
+    end, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, first, stop = heappop(pairs)
+        middle = end[first]
+        if not middle or middle == size or end[middle] != stop:
+            continue  # one of the two has become part of another piece
+        end[first], end[middle], before[stop] = stop, 0, first
+        if stop < size and (rank := ranks.get(word[first : end[stop]])) is not None:
+            heappush(pairs, (rank, first, end[stop]))
+        if first and (rank := ranks.get(word[before[first] : stop])) is not None:
+            heappush(pairs, (rank, before[first], stop))
+    return [ranks[word[i:stop]] for i, stop in enumerate(end) if stop]
+
+
+class WordIds(dict):
+    """Ids of words, folded when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        found = fold(word.encode(), self._ranks)
+        ids = pack(f"<{len(found)}I", *found)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the token ``ids`` of each whole text.
+
+    Null and empty texts have no ids. Repeated rows are encoded each; other columns
+    of ``docs`` are left out."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, cut = WordIds(ranks), regex.compile(PATTERN).findall
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(at, _ROWS)
+                ids = [b"".join(map(words.__getitem__, cut(text.as_py() or ""))) for text in rows.column(1)]
+                sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
+                yield pa.record_batch([rows.column(0), sizes, pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+
+    ship_library(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, n_tokens long, ids binary")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = {rank: token for token, rank in ranks.items()}
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(at, _ROWS)
+                texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in rows.column("ids")]
+                yield pa.record_batch([*rows.columns, pa.array(texts, pa.binary())], names=[*rows.schema.names, "decoded"])
+
+    ship_library(encoded.sparkSession)
+    return encoded.mapInArrow(join, encoded.schema.add("decoded", "binary"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with hashes of the ids and of what they decode
     to. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode(read_table(spark, tables_dir, "documents"), ranks)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian(F.col("ids"), ranks), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    decoded = decode(encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 #: Words whose ids a task remembers; it forgets them all when the table is full.
 REMEMBERED_WORDS = 600_000
+#: Characters of the texts whose new words are tokenised in one call.
+GROUP_CHARACTERS = 1_000_000
 #: A full stop or comma that ends a word is a token of its own.
 _STOP = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
 
@@ -46,19 +49,35 @@ class WordIds:
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian 32-bit integers."""
-        words = _STOP.sub(rb" \g<0>", (text or "").encode().lower()).split()
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        words = [_STOP.sub(rb" \g<0>", (text or "").encode().lower()).split() for text in texts]
         known = self._ids
-        fresh = [w for w in set(words) if w not in known]
+        fresh = set().union(*words).difference(known)
         if fresh:
             if len(known) + len(fresh) > REMEMBERED_WORDS:
                 known.clear()
-                fresh = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-            for word, encoding in zip(fresh, found, strict=True):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+                fresh = set().union(*words)
+            names = list(fresh)
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in names], add_special_tokens=False)
+            for word, encoding in zip(names, found, strict=True):
+                ids = encoding.ids
+                known[word] = pack(f"<{len(ids)}I", *ids)
+        return [b"".join(map(known.__getitem__, line)) for line in words]
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Neighbouring texts of at most ``GROUP_CHARACTERS`` together, or a longer one alone."""
+    group: list[str | None] = []
+    room = GROUP_CHARACTERS
+    for text in texts:
+        value = text.as_py()
+        room -= len(value or "")
+        if group and room < 0:
+            yield group
+            group, room = [], GROUP_CHARACTERS - len(value or "")
+        group.append(value)
+    yield group
 
 
 def _tokenise(tokenizer_json: str, end_token: int):
@@ -69,7 +88,7 @@ def _tokenise(tokenizer_json: str, end_token: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = batch.slice(at, 512)
-                ids = [encoder.encode(t.as_py()) + end for t in rows.column(1)]
+                ids = [x + end for group in _groups(rows.column(1)) for x in encoder.encode(group)]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())

@@ -141,12 +141,16 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, none):
 
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     own = tiktoken.Encoding("own", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    made = [(0, None), (1, ""), (2, "it's  a\n\n test  ünï 漢字🙂 zzzzqxj12345"), (3, "aaaaaaaaaaaaaaaaaaaaa !!??")]
-    frame = spark.createDataFrame(made, "doc_id long, text string")
-    for sample in (0, 10):
-        ids = byte_bpe.encode(frame, ranks, sample=sample)
-        found = {r[0]: (list(r[1]), bytes(r[2])) for r in ids.withColumn("back", byte_bpe.decode(F.col("ids"), ranks)).collect()}
-        assert found == {i: (own.encode_ordinary(t or ""), (t or "").encode()) for i, t in made}
+    letters = random.Random(3)
+    long_word = "".join(letters.choice("etaoin") for _ in range(20_000))
+    made = [(0, None), (1, ""), (2, "it's  a\n\n test  ünï 漢字🙂 zzzzqxj12345"), (3, "a" * 70 + " !!??" + " " * 90), (4, long_word)]
+    made += [(4, long_word), *((10 + i, t) for i, t in made_texts())]
+    frame = spark.createDataFrame(made, "doc_id long, text string").withColumn("ids", F.lit("other"))
+    found = byte_bpe.decode(byte_bpe.encode(frame, ranks), ranks).collect()
+    line = lambda r: (r["doc_id"], r["n_tokens"], np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["decoded"]))
+    whole = [(i, own.encode_ordinary(t or ""), (t or "").encode()) for i, t in made]
+    assert sorted(map(line, found)) == sorted((i, len(ids), ids, text) for i, ids, text in whole)
+    assert byte_bpe.decode(byte_bpe.encode(none, ranks), ranks).count() == 0
 
 
 def test_edited_counts_equal_full_counts(spark):
