@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cellscope.sources.storage import ship_library
 from cellscope.sources.tables import read_table
@@ -126,7 +127,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 yield pa.record_batch([*rows.columns, pa.array(texts, pa.binary())], names=[*rows.schema.names, "decoded"])
 
     ship_library(encoded.sparkSession)
-    return encoded.mapInArrow(join, encoded.schema.add("decoded", "binary"))
+    return encoded.mapInArrow(join, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
