@@ -30,6 +30,8 @@ ORACLE_SQL = {
     "roc_auc": e.ROC_AUC_SQL,
     "invalid_scores": e.INVALID_SCORES_SQL,
     "unmatched_scores": e.UNMATCHED_SCORES_SQL,
+    "evaluate_ensemble": e.EVALUATE_ENSEMBLE_SQL,
+    "review_diagnoses": e.REVIEW_DIAGNOSES_SQL,
     "clean_training_history": h.CLEAN_TRAINING_HISTORY_SQL,
     "run_summary": h.RUN_SUMMARY_SQL,
     "best_checkpoint": h.BEST_CHECKPOINT_SQL,

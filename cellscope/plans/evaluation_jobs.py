@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellscope.operators import ensemble
 from cellscope.operators import evaluation as ev
 from cellscope.sources.archive import archive_root
 from cellscope.sources.storage import scratch_path
@@ -99,6 +100,16 @@ def evaluate_classifier(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(output)
 
 
+def evaluate_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the mean of several runs' scores classifies better than each run alone."""
+    return ensemble.evaluate_ensemble(ensemble.final_image_scores(*_inputs(spark, tables_dir)))
+
+
+def review_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second opinion on manual diagnoses: images whose scores contradict their folder rank first."""
+    return ensemble.review_diagnoses(ensemble.final_image_scores(*_inputs(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ reference SQL
 ALIGNED_SQL = """
 WITH root AS (
@@ -189,3 +200,37 @@ SELECT run_id, image_path, count(*)::BIGINT AS n_rows FROM image_scores s
 WHERE NOT EXISTS (SELECT 1 FROM cell_images c WHERE c.path = url_decode(s.image_path))
 GROUP BY run_id, image_path
 """
+
+FINAL_IMAGE_SCORES_SQL = f"""
+WITH usable AS (
+  SELECT run_id, epoch, label, score, regexp_extract(path, '/((Parasitized|Uninfected)/.*)$', 1) AS image_id
+  FROM ({ALIGNED_SQL})
+  WHERE regexp_matches(path, '/(Parasitized|Uninfected)/') AND run_id IN (SELECT run_id FROM training_runs)
+), final AS (
+  SELECT run_id, image_id, label, avg(score) AS score
+  FROM usable JOIN (SELECT run_id, max(epoch) AS epoch FROM usable GROUP BY run_id) USING (run_id, epoch)
+  GROUP BY ALL
+), means AS (
+  SELECT image_id, label, count(*) AS n_runs, round(avg(score), 6) AS mean_score FROM final GROUP BY ALL
+)"""
+
+REVIEW_DIAGNOSES_SQL = f"""{FINAL_IMAGE_SCORES_SQL}
+SELECT image_id, label, n_runs, mean_score, (mean_score > 0.5) <> (label = 1) AS contradicted,
+       rank() OVER (ORDER BY round(abs(label - mean_score), 6) DESC) AS rank
+FROM means"""
+
+EVALUATE_ENSEMBLE_SQL = f"""{FINAL_IMAGE_SCORES_SQL}, both_scores AS (
+  SELECT f.run_id, f.label, m.n_runs, round(f.score, 6) AS own, m.mean_score AS shared
+  FROM final f JOIN means m USING (image_id)
+), areas AS (
+  SELECT p.run_id, avg(CASE WHEN p.own > q.own THEN 1 WHEN p.own = q.own THEN 0.5 ELSE 0 END) AS own_area,
+         avg(CASE WHEN p.shared > q.shared THEN 1 WHEN p.shared = q.shared THEN 0.5 ELSE 0 END) AS shared_area
+  FROM both_scores p JOIN both_scores q ON p.run_id = q.run_id AND p.label = 1 AND q.label = 0
+  GROUP BY p.run_id
+)
+SELECT run_id, count(*) AS n, count(*) FILTER (WHERE n_runs > 1) AS n_shared,
+       avg(((own > 0.5) = (label = 1))::INTEGER) AS run_accuracy,
+       avg(((shared > 0.5) = (label = 1))::INTEGER) AS ensemble_accuracy,
+       any_value(own_area) AS run_roc_auc, any_value(shared_area) AS ensemble_roc_auc
+FROM both_scores LEFT JOIN areas USING (run_id)
+GROUP BY run_id"""
