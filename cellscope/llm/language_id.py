@@ -7,9 +7,14 @@ descent in numpy, in one task, on a bounded sample of labelled texts. Because
 average and output layer are linear, prediction needs one small table of scores
 per bucket, so a whole text costs one lookup per feature.
 
+A softmax only weighs the known languages against each other, so it may be sure
+of a text in none of them. Rejection therefore asks how familiar the text's
+features are in the language found: the mean logarithm of their frequency there.
+
 A fifth of the sample takes no part in training. On it the scores are calibrated
-by a temperature, and the confidence below which texts are rejected is set so
-that nearly all texts of known languages pass.
+by a temperature. The least familiarity that is accepted is set there, too: each
+text is judged once as it is and once as if its own language were unknown, and the
+limit is where the first pass and the second fail.
 """
 
 from __future__ import annotations
@@ -32,8 +37,10 @@ BUCKETS = 1 << 13
 DIMENSIONS = 16
 SAMPLE_TEXTS = 2000
 EPOCHS, BATCH, RATE = 12, 32, 0.5
-#: Share of correctly recognised texts that calibration lets the rejection cost.
-REJECTED_SHARE = 0.001
+#: A known text rejected weighs as much as so many foreign ones accepted.
+LOSS_WEIGHT = 100
+#: How often a text counts one feature at most, and what is added to every count.
+MOST_COUNTED, SMOOTHING = 20, 0.1
 GRAM_BYTES = (2, 3, 4)
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -42,11 +49,12 @@ _FOLD[[9, 10, 11, 12, 13]] = 32
 
 
 class LanguageModel(NamedTuple):
-    """Languages, calibrated scores per bucket (the last bucket is void), their
-    bias, and the least confidence that is accepted."""
+    """Languages, a table of each bucket's calibrated scores followed by its log
+    frequencies (the last bucket is void), the scores' bias, and the least
+    familiarity that is accepted."""
 
     languages: list[str]
-    scores: np.ndarray
+    table: np.ndarray
     bias: np.ndarray
     least: float
 
@@ -81,15 +89,31 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _least_familiar(known: np.ndarray, foreign: np.ndarray) -> float:
+    """The limit that parts known texts from foreign ones best. It lies below the known
+    texts by a quarter of the gap to the foreign ones, or of their own spread if there
+    are none: languages that were not judged may be closer than those that were."""
+    if not len(known):
+        return -np.inf
+    if not len(foreign):
+        return float(known.min() - (known.max() - known.min()) / 4)
+    values = np.unique(np.concatenate([known, foreign]))
+    lost = np.searchsorted(np.sort(known), values) / len(known)
+    passed = 1 - np.searchsorted(np.sort(foreign), values) / len(foreign)
+    best = int(np.argmin(LOSS_WEIGHT * lost + passed))
+    return float(values[best] - (values[best] - values[max(best - 1, 0)]) / 4)
+
+
 def fit(texts: pa.Array, labels: list[str], seed: int = 1) -> LanguageModel | None:
     """Train and calibrate on labelled texts; None if there are none with letters."""
-    shares, lettered = [], []
+    shares, bounded, lettered = [], [], []
     for _, data, offsets in text_blocks(texts):
         counts = np.zeros((len(offsets) - 1, BUCKETS + 1), np.float32)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         for bucket in _grams(data, offsets):
             counts += np.bincount(text * (BUCKETS + 1) + bucket, minlength=counts.size).reshape(counts.shape)
         counts = counts[:, :BUCKETS]
+        bounded.append(np.minimum(counts, MOST_COUNTED).astype(np.uint8))
         shares.append(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
         lettered.append(_has_letter(data, offsets))
     if not shares or not np.concatenate(lettered).any():
@@ -126,27 +150,38 @@ def fit(texts: pa.Array, labels: list[str], seed: int = 1) -> LanguageModel | No
     heats = np.geomspace(0.05, 4, 40)
     losses = [-np.log(_softmax(raw * t)[np.arange(len(judged)), y[judged]] + 1e-9).mean() for t in heats]
     heat = heats[int(np.argmin(losses))]
-    sure = _softmax(raw * heat)
-    right = sure.max(axis=1)[sure.argmax(axis=1) == y[judged]]
-    least = float(min(np.quantile(right, REJECTED_SHARE), 1.2 / len(languages), 0.5)) if len(right) else 0.0
-    table = np.concatenate([scores * heat, np.zeros((1, len(languages)))]).astype(np.float32)
+    bounded = np.concatenate(bounded)[use]
+    seen = np.stack([bounded[train[y[train] == k]].sum(axis=0, dtype=np.float64) for k in range(len(languages))], axis=1)
+    familiar = np.log((seen + SMOOTHING) / (seen + SMOOTHING).sum(axis=0))
+    found, rows = x[judged] @ familiar, np.arange(len(judged))
+    right = raw.argmax(axis=1) == y[judged]
+    others = np.where(np.arange(len(languages)) == y[judged][:, None], -np.inf, raw)
+    foreign = found[rows, others.argmax(axis=1)] if len(languages) > 1 else found[:0, 0]
+    least = _least_familiar(found[rows, y[judged]][right], foreign)
+    table = np.concatenate([scores * heat, familiar], axis=1)
+    table = np.concatenate([table, np.zeros((1, table.shape[1]))]).astype(np.float32)
     return LanguageModel(languages, table, (bias * heat).astype(np.float32), least)
 
 
-def predict(model: LanguageModel | None, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Language number (-1: no letter) and confidence of each text of a block."""
+def predict(
+    model: LanguageModel | None, data: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language number (-1: no letter) and confidence of each text of a block, and
+    whether it is accepted."""
     n = len(offsets) - 1
     if model is None:
-        return np.full(n, -1), np.zeros(n)
-    total, grams = np.zeros((n, len(model.languages))), np.zeros(n)
+        return np.full(n, -1), np.zeros(n), np.zeros(n, dtype=bool)
+    total, grams = np.zeros((n, model.table.shape[1])), np.zeros(n)
     filled = np.flatnonzero(np.diff(offsets) > 0)
     if len(filled):
         for bucket in _grams(data, offsets):
-            total[filled] += np.add.reduceat(model.scores[bucket], offsets[filled], axis=0)
+            total[filled] += np.add.reduceat(model.table[bucket], offsets[filled], axis=0)
             grams[filled] += np.add.reduceat((bucket < BUCKETS).astype(np.int64), offsets[filled])
-    sure = _softmax(total / np.maximum(grams, 1)[:, None] + model.bias)
+    mean = total / np.maximum(grams, 1)[:, None]
+    sure = _softmax(mean[:, : len(model.languages)] + model.bias)
     best = np.where(_has_letter(data, offsets), sure.argmax(axis=1), -1)
-    return best, np.where(best >= 0, sure.max(axis=1), 0.0)
+    familiar = mean[np.arange(n), len(model.languages) + best]
+    return best, np.where(best >= 0, sure.max(axis=1), 0.0), (best >= 0) & (familiar >= model.least)
 
 
 def train_language_model(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> LanguageModel | None:
@@ -161,20 +196,20 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Lan
     )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        model = fit(table.column(0), table.column(1).to_pylist()) if table.num_rows else None
+        texts = pa.Table.from_batches(list(batches))
+        model = fit(texts.column(0), texts.column(1).to_pylist()) if texts.num_rows else None
         if model:
-            row = [[model.languages], [model.scores.tobytes()], [model.bias.tobytes()], [model.least]]
-            yield pa.record_batch([pa.array(v) for v in row], names=["languages", "scores", "bias", "least"])
+            row = [[model.languages], [model.table.tobytes()], [model.bias.tobytes()], [model.least]]
+            yield pa.record_batch([pa.array(v) for v in row], names=["languages", "table", "bias", "least"])
 
-    schema = "languages array<string>, scores binary, bias binary, least double"
+    schema = "languages array<string>, table binary, bias binary, least double"
     rows = chosen.coalesce(1).mapInArrow(train, schema).collect()
     if not rows:
         return None
-    languages, scores, bias, least = rows[0]
+    languages, table, bias, least = rows[0]
     return LanguageModel(
         list(languages),
-        np.frombuffer(bytes(scores), np.float32).reshape(-1, len(languages)),
+        np.frombuffer(bytes(table), np.float32).reshape(-1, 2 * len(languages)),
         np.frombuffer(bytes(bias), np.float32),
         least,
     )
@@ -183,8 +218,10 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Lan
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred``, ``score`` (calibrated, 0 to 1) and ``accepted`` to ``docs``.
 
-    Texts that are null or hold no letter get ``und``, a score of 0 and are not
-    accepted; so does every text if there is no model. Older columns with these
+    ``score`` weighs the known languages against each other; texts that look like
+    none of them are not accepted, whatever their score. Texts that are null or hold
+    no letter get ``und``, a score of 0 and are not accepted; so does every text if
+    there is no model. Older columns with these
     names are replaced."""
     ship_library(docs.sparkSession)
     base = docs.drop("lang_pred", "score", "accepted")
@@ -193,11 +230,11 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*(model.languages if model else []), UNKNOWN], dtype=object)
-        least = model.least if model else 1.0
         for batch in batches:
             parts = [predict(model, data, offsets) for _, data, offsets in text_blocks(batch.column("text"))]
-            best, sure = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64) for i in (0, 1))
-            added = [pa.array(names[best], pa.string()), pa.array(sure), pa.array((best >= 0) & (sure >= least))]
+            parts = parts or [predict(None, np.zeros(0, np.uint8), np.zeros(1, np.int64))]
+            best, sure, accepted = (np.concatenate(column) for column in zip(*parts, strict=True))
+            added = [pa.array(names[best], pa.string()), pa.array(sure), pa.array(accepted)]
             yield pa.record_batch([*batch.columns, *added], names=schema.names)
 
     return base.mapInArrow(scan, schema)

@@ -98,6 +98,22 @@ def test_language_of_held_out_texts(spark, none):
     assert language_id.identify_language(odd, None).where("accepted").count() == 0
 
 
+@pytest.mark.parametrize("known", [["aa"], ["aa", "bb"], ["aa", "bb", "cc"]])
+def test_texts_in_no_known_language_are_rejected(spark, known):
+    draw = random.Random(6)
+    words = {"aa": ["the", "and", "which", "thing"], "bb": ["der", "und", "nicht", "schön"], "cc": ["que", "está", "los", "niño"]}
+    words["dd"] = ["olen", "kyllä", "mutta", "hyvää"]
+    made = [(i, " ".join(draw.choices(words[k], k=20)), k) for i, k in enumerate(list(words) * 60)]
+    # Letters in no order, made up for this test.
+    made += [(240 + i, " ".join("".join(draw.choices("bcdfghjkpqvwxz", k=6)) for _ in range(20)), "none") for i in range(20)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    model = language_id.train_language_model(frame.where(F.col("lang").isin(known) & (F.col("doc_id") < 160)))
+    found = language_id.identify_language(frame.where("doc_id >= 160"), model)
+    assert {r["lang"] for r in found.where("accepted").collect()} == set(known)
+    assert found.where(F.col("lang").isin(known) & ~F.col("accepted")).count() == 0
+    assert found.where("lang in ('dd', 'none') and accepted").count() == 0
+
+
 def test_quality_statistics_and_rules(spark, docs, none):
     want = []
     for i, text in made_texts():
