@@ -69,16 +69,19 @@ def _repeat_words(hashes: Column, n: Column) -> Column:
     return F.when(n < WINDOW, F.lit(0)).otherwise(_let(windows, covered))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that quality rules read, for every whole text.
+def text_statistics(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """``doc_id`` and the counts that quality rules read, for every whole text. The
+    column ``key``, if given, comes last.
 
     Words are runs of anything but space and the characters 9 to 13. A null text
     counts as empty: no words, and zero everywhere."""
     text = F.coalesce("text", F.lit(""))
     solid = lambda line: F.length(F.translate(line, SPACE, "")) > 0
     echo = lambda h, i: F.when(i > 0, F.get(F.col("hashes"), i - 1) == h).otherwise(False)
+    carried = [key] if key else []
     words = docs.select(
         "doc_id",
+        *carried,
         text.alias("body"),
         F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), solid).alias("lines"),
@@ -96,6 +99,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter("hashes", echo)).cast("long").alias("n_echo_words"),
         F.regexp_count("body", F.lit(CAPITALS)).cast("long").alias("n_capitals"),
+        *carried,
     )
 
 
@@ -193,11 +197,12 @@ def fit_quality_rules(statistics: DataFrame, labels: DataFrame, sample: int = SA
     return learn_rules({name: table[:, i] for i, name in enumerate(FEATURES)}, table[:, -1] == 0)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, key: str | None = None) -> DataFrame:
     """Statistics of each text with ``base_failed`` (under ten words, or over a
     fifth of them in repeated runs of five), ``rule`` (the first learned rule that
-    rejects it, 0 for none) and ``kept`` (neither applies)."""
-    statistics = pin(text_statistics(docs))
+    rejects it, 0 for none) and ``kept`` (neither applies). ``key`` names a column that
+    tells rows apart where ``doc_id`` does not; it passes through."""
+    statistics = pin(text_statistics(docs, key))
     rules = fit_quality_rules(statistics, labels)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return statistics.withColumns({"base_failed": failed, "rule": rule_verdict(rules)}).withColumn(

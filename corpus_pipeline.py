@@ -1,7 +1,8 @@
 """The training-corpus pipeline: from raw documents to packed token sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that the one
-before it kept. ``run`` writes every stage as Parquet in the shared checkpoint
+before it kept. The first stage numbers the rows; the number travels with them, so
+that rows count one by one even if they repeat or lack a ``doc_id``. ``run`` writes every stage as Parquet in the shared checkpoint
 folder and reads it back as the next one's input, so a lost executor costs one
 stage at most.
 """
@@ -18,24 +19,29 @@ from cellscope.sources.storage import scratch_path
 from cellscope.sources.tables import read_table
 
 
+#: The number that the first stage gives each row.
+ROW = "_row"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the corpus's languages; texts without a
-    letter and those that the calibrated model rejects go."""
+    letter and those that the calibrated model rejects go. Numbers the rows."""
     model = language_id.train_language_model(docs)
-    return language_id.identify_language(docs, model).where("accepted").select(*docs.columns)
+    found = language_id.identify_language(docs, model).where("accepted")
+    return found.select(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the length and repetition limits and the learned rules."""
-    judged = quality_rules.judge_quality(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    judged = quality_rules.judge_quality(docs, read_table(spark, tables_dir, "labels"), key=ROW)
+    return docs.join(judged.where("not kept").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_dups.near_duplicates(docs)
-    copies = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, repeated rows among them."""
+    groups = near_dups.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    copies = groups.where("not kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
