@@ -82,8 +82,8 @@ def _contains(sorted_values: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def _binaries(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """A binary column whose row i holds ``values[starts[i]:starts[i + 1]]`` (32 bits each)."""
-    offsets = (np.append(starts, len(values)) * 4).astype(np.int32)
+    """A binary column whose row i holds ``values[starts[i]:starts[i + 1]]``."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
@@ -102,7 +102,7 @@ def _stretches(size: int, known_windows: np.ndarray, varied_anchors: np.ndarray)
                 cut[1:] = (text[1:] != text[:-1]) | (known[1:] != known[:-1]) | single[1:]
                 cut[1:] |= ((places[1:] != places[:-1]) | single[:-1]) & ~known[1:]
                 at = np.flatnonzero(cut)
-                low = np.where(known, 0, hashes >> np.uint64(32)).astype(np.uint32)
+                carried = np.where(known, np.uint64(0), hashes)
                 # Known rows have nothing to meet; their names only spread them.
                 anchor = np.where(known[at], mix(hashes[at] + keys[rows][text[at]].astype(np.uint64)), names[at])
                 yield pa.record_batch(
@@ -111,7 +111,7 @@ def _stretches(size: int, known_windows: np.ndarray, varied_anchors: np.ndarray)
                         pa.array(ids[rows][text[at]]),
                         pa.array(keys[rows][text[at]]),
                         pa.array(start[at].astype(np.int32)),
-                        _binaries(low, at),
+                        _binaries(carried, at),
                         pa.array(known[at]),
                     ],
                     names=["anchor", "id", "text_key", "start", "windows", "known"],
@@ -140,18 +140,18 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if isinstance(windows, pa.ChunkedArray):
             windows = windows.chunk(0)
         kind = np.int64 if pa.types.is_large_binary(windows.type) else np.int32
-        offsets = np.frombuffer(windows.buffers()[1], kind)[windows.offset : windows.offset + len(rows) + 1] // 4
-        low = np.frombuffer(windows.buffers()[2], np.uint32)[offsets[0] : offsets[-1]]
+        offsets = np.frombuffer(windows.buffers()[1], kind)[windows.offset : windows.offset + len(rows) + 1] // 8
+        hashes = np.frombuffer(windows.buffers()[2], np.uint8)[8 * offsets[0] : 8 * offsets[-1]].view(np.uint64)
         counts = np.diff(offsets)
         row = np.repeat(np.arange(len(rows)), counts)
-        identity = (group[row].astype(np.uint64) << np.uint64(32)) | low
-        order = np.argsort(identity, kind="stable")
-        twice = np.zeros(len(identity), dtype=bool)
+        order = np.lexsort((hashes, group[row]))
+        twice = np.zeros(len(row), dtype=bool)
         # A known row's windows are placeholders and match nothing.
         live = order[~known[row[order]]]
-        equal = identity[live[1:]] == identity[live[:-1]]
-        twice[live[1:][equal]] = True
-        twice[live[:-1][equal]] = True
+        a, b = live[1:], live[:-1]
+        equal = (hashes[a] == hashes[b]) & (group[row[a]] == group[row[b]])
+        twice[a[equal]] = True
+        twice[b[equal]] = True
         hit = np.flatnonzero(twice | known[row])
         if not len(hit):
             return None

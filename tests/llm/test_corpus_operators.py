@@ -12,6 +12,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,23 @@ def test_removed_passages_equal_brute_force(docs, sample):
     assert rows(substring_dedup.remove_repeats(docs, sample=sample, digest_only=True)) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("kept_bits", [0xFFFFFFFF, 0xFFFFFFFF << 32])
+def test_windows_equal_in_half_their_hash_stay(monkeypatch, kept_bits):
+    whole = substring_dedup.window_hashes
+    monkeypatch.setattr(substring_dedup, "window_hashes", lambda h, size: whole(h, size) & np.uint64(kept_bits))
+    draw = random.Random(4)
+    middle = " ".join(f"m{draw.random()}" for _ in range(34))
+    texts = pa.array([f"a {middle}", f"b {middle}", f"a {middle}", f"{middle} c"])
+    numbers = pa.array(range(4), pa.int64())
+    batch = pa.record_batch([numbers, numbers, texts], names=["id", "text_key", "text"])
+    none = np.zeros(0, np.uint64)
+    found = pa.Table.from_batches(substring_dedup._stretches(35, none, none)(iter([batch])))
+    # One anchor for all, as texts have that share a frequent phrase.
+    found = found.set_column(0, "anchor", pa.array([1] * len(found), pa.int64())).combine_chunks()
+    repeated = pa.Table.from_batches(substring_dedup._repeats(iter(found.to_batches())))
+    assert sorted(repeated["id"].to_pylist()) == [0, 2]
+
+
 def test_removal_keeps_other_columns_and_layout(docs, none):
     out = substring_dedup.remove_repeats(docs)
     assert set(out.columns) == {"doc_id", "text", "score", "n_words", "n_removed"}
