@@ -35,7 +35,7 @@ def _detections(words: Column) -> Column:
     """Every match of every rule: start, end (negative, so that longer ones sort
     first), the rule's rank and its label."""
     table = F.array(
-        *[F.struct(F.lit(i).alias("rank"), F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(rf"(?<= ){p}(?= )").alias("pattern")) for i, (a, k, p) in enumerate(rules())]
+        *[F.struct(F.lit(i).alias("rank"), F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(rf"(?<= )(?:{p})(?= )").alias("pattern")) for i, (a, k, p) in enumerate(rules())]
     )
 
     def places(rule: Column) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.llm import byte_bpe, language_id, license_scan, near_dups, packing, preference_format
+from cellscope.llm import byte_bpe, language_id, license_rules, license_scan, near_dups, packing, preference_format
 from cellscope.llm import quality_rules, substring_dedup, token_counts, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -223,6 +223,31 @@ def test_licence_phrases_and_rules(spark, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_licence_statements_of_every_kind(spark):
+    made = [
+        ("GPLv3", "gpl-3"), ("LGPLv2.1", "lgpl-2.1"), ("AGPLv3", "agpl-3"), ("GNU GPLv2.", "gpl-2"), ("GPL3", "gpl-3"), ("GFDLv1.3", "gfdl-1.3"),
+        ("MPLv2.0", "mpl-2.0"), ("EPLv1", "epl-1.0"), ("EUPLv1.2", "eupl-1.2"), ("CDDLv1.0", "cddl-1.0"), ("OFLv1.1", "ofl-1.1"), ("ODbLv1.0", "odbl-1.0"),
+        ("Apache2", "apache-2.0"), ("ASL 2.0", "apache-2.0"), ("BSD3", "bsd-3-clause"), ("MIT licensed", "mit"), ("License: MIT", "mit"),
+        ("License: Apache-2.0", "apache-2.0"), ("GPL-2.0-or-later", "gpl-2.0-or-later"), ("GPL v3 or any later version", "gpl-3-or-later"),
+        ("LGPL version 2.1 or later", "lgpl-2.1-or-later"), ("GNU Affero General Public License v3 or later", "agpl-3-or-later"),
+        ("GNU Free Documentation License, Version 1.2 or any later version", "gfdl-1.2-or-later"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0,mit"), ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"),
+        ("You may not use this file except in compliance with the License.", "apache"),
+        ("shall be included in\nall copies or substantial portions", ""),
+        ("Redistributions of source code must retain the above copyright notice", "bsd"),
+        ("with or without fee", ""), ("A fair license, for Ruby and JSON", ""), ("license fair use", ""), ("gplv3x", ""),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0"), ("https://www.gnu.org/copyleft/lesser.html", "lgpl"),
+        ("under the same terms as Perl itself", "artistic"), ("The Software shall be used for Good, not Evil.", "json"),
+    ]
+    made += [(f"SPDX-License-Identifier: {short.replace(' ', '-')}", label) for label, short in license_rules.IDENTIFIERS]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"].split(",") for r in license_scan.scan_licenses(frame).collect()}
+    # The fixed phrase "cc by" adds its own label.
+    wrong = [(made[i], x) for i, x in found.items() if set(x) - {"cc-by"} != set(made[i][1].split(",")) - {"cc-by"}]
+    assert wrong == []
+
+
 def test_preferences_share_one_prompt(spark):
     ask, good, bad = ("user", "q"), ("assistant", "yes"), ("assistant", None)
     made = [(1, [ask, good], [ask, bad]), (2, [ask], [ask]), (3, None, [ask]), (4, [ask, good], [ask])]
