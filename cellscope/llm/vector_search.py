@@ -12,6 +12,7 @@ step merges the blocks' answers.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,27 +119,13 @@ def _solve(k: int):
     return best
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCALE) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with the highest
-    inner product with each row of ``queries`` (both ``vec_id, embedding``).
-
-    Components count as ``floor(scale * x)``. A query never finds its own id; ties go
-    to the smaller id. Vectors that are null or empty, or hold a null or non-finite
-    component, take no part, nor do those of another length than the most common."""
-    spark = vectors.sparkSession
-    ship_library(spark)
-    schema = "query_id long, rank int, vec_id long, score long"
-    data = _whole_numbers(vectors, scale)
-    size = data.groupBy("size").count().orderBy(F.desc("count"), "size").limit(1).collect()
-    if not size:
-        return spark.createDataFrame([], schema)
-    fits = F.col("size") == size[0]["size"]
-    rows = data.where(fits).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").collect()
+def _search(data: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of ``data`` for each row of ``asked``; all vectors have one length."""
+    rows = data.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").collect()
     sample_ids, sample = np.array([r[0] for r in rows]), np.stack([np.frombuffer(bytes(r[1]), "<f8") for r in rows])
     pivots = np.unique(sample[:PIVOTS], axis=0)
-    placed = pin(data.where(fits).mapInArrow(_place(pivots), "cell int, far double, norm double, id long, vector binary"))
+    placed = pin(data.mapInArrow(_place(pivots), "cell int, far double, norm double, id long, vector binary"))
     cells = [tuple(r) for r in placed.groupBy("cell").agg(F.count(F.lit(1)), F.max("far"), F.max("norm")).collect()]
-    asked = _whole_numbers(queries, scale).where(fits).select("id", "vector")
     batches = max(1, -(-asked.count() // BATCH_QUERIES))
     routed = asked.mapInArrow(
         _route(k, pivots, sample_ids, sample, cells), "cell int, block int, query_id long, query binary"
@@ -154,6 +141,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCAL
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCALE) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with the highest
+    inner product with each row of ``queries`` (both ``vec_id, embedding``).
+
+    Components count as ``floor(scale * x)``. A query never finds its own id; ties go
+    to the smaller id. Vectors that are null or empty, or hold a null or non-finite
+    component, take no part. Each query is answered among the vectors of its own length."""
+    spark = vectors.sparkSession
+    ship_library(spark)
+    data, asked = _whole_numbers(vectors, scale), _whole_numbers(queries, scale)
+    lengths = data.select("size").distinct().join(asked.select("size").distinct(), "size").orderBy("size").collect()
+    found = []
+    for (size,) in lengths:
+        fits = F.col("size") == size
+        found.append(_search(data.where(fits), asked.where(fits).select("id", "vector"), k))
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")

@@ -211,6 +211,13 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(frame.where("false"), frame).count() == 0
 
 
+def test_top_k_answers_every_vector_length(spark):
+    made = [(i, [float(i), 1.0, 2.0]) for i in range(6)] + [(10 + i, [1.0, float(i)]) for i in range(3)]
+    frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = vector_search.top_k(frame, frame.where("vec_id in (1, 11)"), k=2, scale=1)
+    assert rows(found) == [(1, 1, 5, 10), (1, 2, 4, 9), (11, 1, 12, 3), (11, 2, 10, 1)]
+
+
 def test_licence_phrases_and_rules(spark, none):
     made = [
         (1, "MIT License MIT License, CC BY-SA 4.0"), (2, None), (3, "GNU General Public License v3"), (4, "mit licensed"),
