@@ -24,45 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.components import connected_components
-from cellscope.llm.wordscan import mix, scan_words, text_blocks, window_hashes
+from cellscope.llm.shingles import compared, links_across_parts, sets_of, shingle_sets
+from cellscope.llm.wordscan import mix
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
 UNIVERSE = 1 << 20
-#: Sets in a block, and shingles in a step, of the comparison within a group.
-BLOCK_SETS, MATRIX_COLUMNS = 512, 4096
-_ID_BITS = np.uint64(12)
-
-
-def _distinct_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 52-bit shingle hashes of each text, sorted, and where texts start."""
-    words = scan_words(data, offsets, fold_case=True)
-    counts = np.diff(words.text_start)
-    text = np.repeat(np.arange(len(counts)), counts)
-    hashes = np.zeros(len(text), np.uint64)
-    full = window_hashes(words.hashes, width)
-    hashes[: len(full)] = full
-    keep = np.arange(len(text)) + width <= words.text_start[1:][text]
-    for i in np.flatnonzero((counts > 0) & (counts < width)):
-        start, end = words.text_start[i], words.text_start[i + 1]
-        hashes[start] = window_hashes(words.hashes[start:end], int(counts[i]))[0]
-        keep[start] = True
-    # Texts of a block fit the id bits; see the cut in _per_text.
-    keyed = np.sort((text[keep].astype(np.uint64) << np.uint64(52)) | (hashes[keep] >> _ID_BITS))
-    if len(keyed):
-        keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])]
-    starts = np.searchsorted(keyed, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(52))
-    return keyed & np.uint64((1 << 52) - 1), starts
-
-
-def _per_text(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    most = 1 << int(_ID_BITS)
-    for first in range(0, len(texts), most - 1):
-        part = texts.slice(first, most - 1)
-        for rows, data, offsets in text_blocks(part):
-            yield slice(rows.start + first, rows.stop + first), *_distinct_shingles(data, offsets, width)
 
 
 def _signatures(shingles: np.ndarray, starts: np.ndarray, ranks: np.ndarray, length: int) -> np.ndarray:
@@ -86,7 +55,7 @@ def _sketch(width: int, bands: int, band_rows: int):
         ranks = np.concatenate([ranks, ranks[: bands * band_rows]])
         odd = (np.arange(1, band_rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
         for batch in batches:
-            for rows, shingles, starts in _per_text(batch.column(1), width):
+            for rows, shingles, starts in shingle_sets(batch.column(1), width):
                 sizes = np.diff(starts)
                 minima = _signatures(shingles, starts, ranks, bands * band_rows)
                 parts = minima.astype(np.uint64).reshape(len(sizes), bands, band_rows)
@@ -110,73 +79,6 @@ def _sketch(width: int, bands: int, band_rows: int):
     return scan
 
 
-def _sets(width: int):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, shingles, starts in _per_text(batch.column(1), width):
-                yield pa.record_batch(
-                    [
-                        batch.column(0).slice(rows.start, rows.stop - rows.start),
-                        pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64))),
-                    ],
-                    names=["class_id", "shingles"],
-                )
-
-    return scan
-
-
-def _links_between(percent: int):
-    """Links between different parts among the sets of two blocks, from products of
-    their 0/1 matrices over the shingles that at least two of them hold."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, parts = table["class_id"].to_numpy(), table["part"].to_numpy()
-        lists = table["shingles"].combine_chunks()
-        sizes = lists.value_lengths().to_numpy()
-        row = np.repeat(np.arange(len(ids)), sizes)
-        _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
-        order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0) :]
-        row, column = row[order], column[order]
-        shared = np.zeros((len(ids), len(ids)), np.float32)
-        for first in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
-            low, high = np.searchsorted(column, (first, first + MATRIX_COLUMNS))
-            held = np.zeros((len(ids), MATRIX_COLUMNS), np.float32)
-            held[row[low:high], column[low:high] - first] = 1
-            shared += held @ held.T
-        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-        a, b = np.nonzero(linked & (parts[:, None] != parts) & (ids[:, None] > ids))
-        return pa.table({"a": ids[a], "b": ids[b]})
-
-    return compare
-
-
-def _remaining_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between classes of different parts that share a band's group. Groups
-    are compared in pairs of blocks of bounded size, and only links leave a task."""
-    groups = connected_components(placed.select(F.col("class_id").alias("a"), F.col("centre").alias("b")))
-    members = placed.groupBy("class_id").agg(F.min("part").alias("part")).join(groups, F.col("class_id") == F.col("node"))
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    dealt = (
-        members.join(sizes, "component")
-        .withColumn("own_block", F.pmod(F.xxhash64("class_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("component", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"), "class_id", "part")
-    )
-    return dealt.join(sets, "class_id").groupBy("component", "i", "j").applyInArrow(_links_between(percent), "a long, b long")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` with the sizes of the intersection (``both``) and union
-    (``all``) of their full sets."""
-    left = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    joined = pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-    sized = joined.select("a", "b", shared.alias("both"), (F.size("set_a") + F.size("set_b")).alias("total"))
-    return sized.select("a", "b", "both", (F.col("total") - F.col("both")).alias("all"))
-
-
 def near_duplicates(
     docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, bands: int = BANDS, band_rows: int = BAND_ROWS
 ) -> DataFrame:
@@ -206,7 +108,7 @@ def near_duplicates(
 
     sets = pin(
         texts.join(active, texts["doc_id"] == active["class_id"], "left_semi").mapInArrow(
-            _sets(width), "class_id long, shingles array<long>"
+            sets_of(width), "class_id long, shingles array<long>"
         )
     )
     alone = (
@@ -232,17 +134,17 @@ def near_duplicates(
     to_centre = bounded.where(F.col("class_id") != F.col("c.class_id")).select(
         F.col("class_id").alias("a"), F.col("c.class_id").alias("b")
     )
-    near_centre = pin(_compared(to_centre, sets))
+    near_centre = pin(compared(to_centre, sets))
     linked = 100 * F.col("both") >= percent * F.col("all")
     links = near_centre.where(linked).select("a", "b")
 
     parts = connected_components(links)
     placed = bounded.join(parts, bounded["class_id"] == parts["node"], "left").select(
-        "band", "class_id", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part")
+        "band", "class_id", "n_shingles", F.col("c.class_id").alias("centre"), F.coalesce("component", "class_id").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("band")
     placed = pin(placed.join(split, "band"))
-    parts = connected_components(links.union(_remaining_links(placed, sets, percent)))
+    parts = connected_components(links.union(links_across_parts(placed, sets, percent)))
 
     named_parts = classes.join(parts, classes["class_id"] == parts["node"], "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id")

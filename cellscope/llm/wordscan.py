@@ -64,6 +64,15 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         row = end
 
 
+def hash_spans(covered: np.ndarray, sizes: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """64-bit hashes of spans of ``sizes`` bytes (none empty) that lie end to end in ``covered``."""
+    inner = np.cumsum(sizes) - sizes
+    powers = np.multiply.accumulate(np.full(int(sizes.max()), _BASE, dtype=np.uint64))
+    place = np.arange(int(sizes.sum())) - np.repeat(inner, sizes)
+    codes = (_FOLDED if fold_case else _CODES)[covered]
+    return mix(np.add.reduceat(codes * powers[place], inner) + sizes.astype(np.uint64))
+
+
 def scan_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
     """Find and hash every word of a block. ``fold_case`` lower-cases A-Z only."""
     solid = _SOLID[data]
@@ -76,12 +85,7 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     first, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(first):
         return Words(np.zeros(0, np.uint64), first, end, np.zeros(len(offsets), np.int64))
-    sizes = end - first
-    inner = np.cumsum(sizes) - sizes
-    powers = np.multiply.accumulate(np.full(int(sizes.max()), _BASE, dtype=np.uint64))
-    place = np.arange(int(sizes.sum())) - np.repeat(inner, sizes)
-    codes = (_FOLDED if fold_case else _CODES)[data[solid]]
-    hashes = mix(np.add.reduceat(codes * powers[place], inner) + sizes.astype(np.uint64))
+    hashes = hash_spans(data[solid], end - first, fold_case)
     return Words(hashes, first, end, np.searchsorted(first, offsets))
 
 
