@@ -30,7 +30,7 @@ from cellscope.llm.wordscan import mix
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<struct<blocks:int,keys:array<long>>>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
 
 def most_apart(size, percent: int):
@@ -73,25 +73,23 @@ def _sketch(width: int, percent: int):
                     count = np.uint64(blocks[mine[0]])
                     block = (mix(places[of] + np.uint64(level)) % count).astype(np.int64)
                     np.bitwise_xor.at(words, np.repeat(ends[mine] - blocks[mine], n) + block, places[of])
-                # A key names band, block and bits.
+                # A key names band, block and bits; its last six bits are the band.
                 number = np.arange(len(words)) - np.repeat(ends - blocks, blocks)
                 named = (np.repeat(band, blocks).astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)
-                keys = mix(words + mix(named + np.uint64(31)))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(keys.view(np.int64)))
-                bands = pa.StructArray.from_arrays([pa.array(blocks.astype(np.int32)), lists], names=["blocks", "keys"])
+                keys = mix(words + mix(named + np.uint64(31))) & ~np.uint64(63) | np.repeat(band, blocks).astype(np.uint64)
                 sums = [
                     np.diff(np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(salt))))[starts]).view(np.int64)
                     for salt in (11, 13)
                 ]
-                first = np.searchsorted(held, np.arange(len(sizes) + 1)).astype(np.int32)
+                first = np.append(0, ends)[np.searchsorted(held, np.arange(len(sizes) + 1))].astype(np.int32)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(rows.start, rows.stop - rows.start),
                         pa.array(sizes.astype(np.int64)),
                         *map(pa.array, sums),
-                        pa.ListArray.from_arrays(pa.array(first), bands),
+                        pa.ListArray.from_arrays(pa.array(first), pa.array(keys.view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys"],
                 )
 
     return scan
@@ -100,21 +98,25 @@ def _sketch(width: int, percent: int):
 def _meeting_blocks(first: DataFrame, percent: int) -> DataFrame:
     """``class_id, n_shingles, key, times``: the blocks by which each set meets every set
     that it can link with."""
-    entries = first.select("class_id", "n_shingles", F.inline("bands")).select(
-        "class_id", "n_shingles", "blocks", F.explode("keys").alias("key")
-    )
-    agree = F.col("blocks") - F.floor(F.col("n_shingles") * (100 - percent) / percent)
+    # Nearly all blocks are alone, so they travel without anything but their set.
+    entries = first.select("class_id", F.explode("keys").alias("key"))
+    band = F.col("key").bitwiseAND(63)
+    sizes = first.select("class_id", "n_shingles")
+    apart = F.floor(F.pow(F.lit(2.0), F.col("band") + 2) * (100 - percent) / (100 + percent))
+    blocks = apart + F.floor(apart / 4) + 2
+    agree = blocks - F.floor(F.col("n_shingles") * (100 - percent) / percent)
     # The second pass counts only the sets that the first one left.
     for _ in range(2):
         shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
         met = (
             entries.join(shared, "key")
-            .groupBy("class_id", "n_shingles", "blocks")
+            .groupBy("class_id", band.alias("band"))
             .agg(F.array_sort(F.collect_list(F.struct("times", "key"))).alias("met"))
+            .join(sizes, "class_id")
             .withColumn("spare", (F.size("met") - agree).cast("int"))
         )
         met = pin(met.where("spare >= 0"))
-        entries = met.select("class_id", "n_shingles", "blocks", F.explode("met.key").alias("key"))
+        entries = met.select("class_id", F.explode("met.key").alias("key"))
     return met.select("class_id", "n_shingles", F.inline(F.slice("met", F.lit(1), F.col("spare") + 1)))
 
 
@@ -164,7 +166,7 @@ def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFra
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
-        sketches.drop("bands").join(named_parts, key, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+        sketches.drop("keys").join(named_parts, key, "left").select("doc_id", "n_shingles", component.alias("component_id"))
     )
 
 
