@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from cellscope.functions import backprop
 from cellscope.operators import history as hist
-from cellscope.operators.training import Settings, train
+from cellscope.operators.training import (
+    CHECKPOINT_SCHEMA,
+    Settings,
+    new_run,
+    ranked_runs,
+    train,
+    train_runs,
+    unfinished_runs,
+)
 
 SMALL = Settings(
     image_size=24, batch_size=8, max_epochs=6, conv_filters=(4, 6, 8), dense_units=8, shards=2,
@@ -57,11 +69,78 @@ def test_a_run_learns_and_follows_the_rules(spark, tmp_path):
     assert max(r["val_accuracy"] for r in rows) >= 0.9
     stop = hist.early_stopping(history.selectExpr("'run' AS run_id", "*")).first()
     assert len(rows) == (stop["stop_epoch"] or SMALL.max_epochs)
-    restored = spark.read.parquet(f"{tmp_path}/run/restored")
-    best = spark.read.parquet(f"{tmp_path}/run/checkpoints").where(f"epoch = {stop['restored_epoch']}")
+    restored = spark.read.parquet(f"{tmp_path}/run/restored/run_id=run")
+    best = spark.read.parquet(f"{tmp_path}/run/checkpoints/run_id=run").where(f"epoch = {stop['restored_epoch']}")
     assert restored.count() == 22
     assert restored.exceptAll(best.drop("epoch")).isEmpty()
 
 
 def test_no_images_give_an_empty_history(spark, tmp_path):
     assert train(spark.createDataFrame([], IMAGE_SCHEMA), SMALL, f"{tmp_path}/run").isEmpty()
+
+
+def saved(spark, output):
+    return spark.read.schema(f"run_id string, {CHECKPOINT_SCHEMA}").parquet(f"{output}/checkpoints")
+
+
+def test_a_stopped_run_continues_as_if_it_had_not_stopped(spark, tmp_path):
+    images = made_up_images(spark, 60)
+    whole = train_runs(images, {"007": new_run(SMALL)}, f"{tmp_path}/whole")
+    short = {"007": new_run(replace(SMALL, max_epochs=3))}
+    stopped = train_runs(images, short, f"{tmp_path}/short")
+    checkpoints = saved(spark, f"{tmp_path}/short")
+    runs = unfinished_runs(checkpoints, stopped, {"007": SMALL})
+    assert 0 < len(runs["007"].log) <= 3
+    resumed = train_runs(images, runs, f"{tmp_path}/resumed")
+    assert sorted(resumed.collect()) == sorted(whole.collect())
+    last = [saved(spark, f"{tmp_path}/{x}").where(f"epoch > {len(runs['007'].log)}") for x in ("whole", "resumed")]
+    assert last[0].exceptAll(last[1]).isEmpty() and last[1].exceptAll(last[0]).isEmpty()
+    # A checkpoint that lacks a tensor does not count; without any, the run starts anew.
+    torn = checkpoints.where("layer <> 'dense_1'")
+    assert unfinished_runs(torn, stopped, {"007": SMALL})["007"].log == []
+
+
+def test_an_interrupted_call_continues(spark, tmp_path, monkeypatch):
+    from cellscope.operators import training
+
+    images, epochs = made_up_images(spark, 40), []
+    whole = train(images, SMALL, f"{tmp_path}/whole").collect()
+    real = training.train_epoch
+
+    def fails_in_the_fourth(images, runs, epoch):
+        epochs.append(epoch)
+        if epochs == [1, 2, 3, 4]:
+            raise RuntimeError("stopped for the test")
+        return real(images, runs, epoch)
+
+    monkeypatch.setattr(training, "train_epoch", fails_in_the_fourth)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        train(images, SMALL, f"{tmp_path}/run")
+    assert sorted(train(images, SMALL, f"{tmp_path}/run").collect()) == sorted(whole)
+    assert epochs[4] > 1
+
+
+def test_runs_side_by_side_equal_runs_alone_and_are_ranked(spark, tmp_path):
+    images = made_up_images(spark, 40)
+    points = {
+        "slow": replace(SMALL, learning_rate=0.0001, max_epochs=2),
+        "fast": SMALL,
+        "diverges": replace(SMALL, learning_rate=1e30),
+    }
+    runs = {name: new_run(settings) for name, settings in points.items()}
+    history = train_runs(images, runs, f"{tmp_path}/all")
+    alone = train(images, SMALL, f"{tmp_path}/alone").collect()
+    assert sorted(history.where("run_id = 'fast'").drop("run_id").collect()) == sorted(alone)
+    lost = history.where("run_id = 'diverges'").orderBy("epoch").collect()
+    assert len(lost) == 5 and all(math.isnan(r["val_loss"]) and math.isnan(r["val_accuracy"]) for r in lost)
+    ranked = {r["run_id"]: r for r in ranked_runs(history, runs).collect()}
+    assert ranked["diverges"]["rank"] == 3 and ranked["diverges"]["best_val_accuracy"] is None
+    assert ranked["slow"]["epochs_trained"] == 2
+    assert (ranked["fast"]["rank"] < ranked["slow"]["rank"]) == (
+        ranked["fast"]["best_val_accuracy"] > ranked["slow"]["best_val_accuracy"]
+    )
+
+
+def test_too_small_batches_are_refused():
+    with pytest.raises(ValueError, match="too small"):
+        Settings(batch_size=8, shards=8)
