@@ -9,9 +9,11 @@ directory; only a ``local[...]`` session gets a fresh folder of its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,7 +44,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cellscope-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is nothing yet. Any other
     read error is raised: taking it for a missing table would repeat its rows."""
     try:
@@ -53,6 +55,32 @@ def read_if_there(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a table is there. An attempt that failed left no
+    visible files, so its folder is used again."""
+    there = read_if_there(df.sparkSession, path, df.schema)
+    if there is None or there.isEmpty():
+        df.write.mode("append").parquet(path)
+
+
+def finished_stage(spark: SparkSession, output: str, stage: str, build: Callable[[str], DataFrame]) -> DataFrame:
+    """The table of one stage of a job, built only if no earlier call finished it.
+
+    ``build`` gets a folder below ``output`` that is the same in every attempt, for what it
+    wants to continue from. Its result is written to a fresh folder, and then a record
+    of that folder is committed, so a stage counts as finished only when its table is whole."""
+    record = f"{output}/finished/{stage}"
+    done = read_if_there(spark, record, "path string")
+    row = done.first() if done is not None else None
+    if row is None:
+        path = f"{output}/{stage}/table-{uuid.uuid4().hex[:12]}"
+        build(f"{output}/{stage}/work").write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(record)
+    else:
+        path = row["path"]
+    return spark.read.parquet(path)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -41,3 +41,13 @@ def training_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_weights")
+
+
+def stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configuration and finished epochs of training runs that wait to be resumed."""
+    return read_table(spark, tables_dir, "stopped_runs")
+
+
+def stopped_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved tensors of the stopped runs, with their optimiser moments."""
+    return read_table(spark, tables_dir, "stopped_checkpoints")

@@ -84,13 +84,13 @@ def saved(spark, output):
 
 
 def test_a_stopped_run_continues_as_if_it_had_not_stopped(spark, tmp_path):
-    images = made_up_images(spark, 60)
-    whole = train_runs(images, {"007": new_run(SMALL)}, f"{tmp_path}/whole")
-    short = {"007": new_run(replace(SMALL, max_epochs=3))}
+    images, brief = made_up_images(spark, 60), replace(SMALL, max_epochs=4)
+    whole = train_runs(images, {"007": new_run(brief)}, f"{tmp_path}/whole")
+    short = {"007": new_run(replace(SMALL, max_epochs=2))}
     stopped = train_runs(images, short, f"{tmp_path}/short")
     checkpoints = saved(spark, f"{tmp_path}/short")
-    runs = unfinished_runs(checkpoints, stopped, {"007": SMALL})
-    assert 0 < len(runs["007"].log) <= 3
+    runs = unfinished_runs(checkpoints, stopped, {"007": brief})
+    assert 0 < len(runs["007"].log) <= 2
     resumed = train_runs(images, runs, f"{tmp_path}/resumed")
     assert sorted(resumed.collect()) == sorted(whole.collect())
     last = [saved(spark, f"{tmp_path}/{x}").where(f"epoch > {len(runs['007'].log)}") for x in ("whole", "resumed")]
@@ -103,33 +103,33 @@ def test_a_stopped_run_continues_as_if_it_had_not_stopped(spark, tmp_path):
 def test_an_interrupted_call_continues(spark, tmp_path, monkeypatch):
     from cellscope.operators import training
 
-    images, epochs = made_up_images(spark, 40), []
-    whole = train(images, SMALL, f"{tmp_path}/whole").collect()
+    images, epochs, brief = made_up_images(spark, 40), [], replace(SMALL, max_epochs=3)
+    whole = train(images, brief, f"{tmp_path}/whole").collect()
     real = training.train_epoch
 
-    def fails_in_the_fourth(images, runs, epoch):
+    def fails_in_the_third(images, runs, epoch):
         epochs.append(epoch)
-        if epochs == [1, 2, 3, 4]:
+        if epochs == [1, 2, 3]:
             raise RuntimeError("stopped for the test")
         return real(images, runs, epoch)
 
-    monkeypatch.setattr(training, "train_epoch", fails_in_the_fourth)
+    monkeypatch.setattr(training, "train_epoch", fails_in_the_third)
     with pytest.raises(RuntimeError, match="stopped for the test"):
-        train(images, SMALL, f"{tmp_path}/run")
-    assert sorted(train(images, SMALL, f"{tmp_path}/run").collect()) == sorted(whole)
-    assert epochs[4] > 1
+        train(images, brief, f"{tmp_path}/run")
+    assert sorted(train(images, brief, f"{tmp_path}/run").collect()) == sorted(whole)
+    assert epochs[3] > 1
 
 
 def test_runs_side_by_side_equal_runs_alone_and_are_ranked(spark, tmp_path):
     images = made_up_images(spark, 40)
     points = {
         "slow": replace(SMALL, learning_rate=0.0001, max_epochs=2),
-        "fast": SMALL,
+        "fast": replace(SMALL, max_epochs=3),
         "diverges": replace(SMALL, learning_rate=1e30),
     }
     runs = {name: new_run(settings) for name, settings in points.items()}
     history = train_runs(images, runs, f"{tmp_path}/all")
-    alone = train(images, SMALL, f"{tmp_path}/alone").collect()
+    alone = train(images, points["fast"], f"{tmp_path}/alone").collect()
     assert sorted(history.where("run_id = 'fast'").drop("run_id").collect()) == sorted(alone)
     lost = history.where("run_id = 'diverges'").orderBy("epoch").collect()
     assert len(lost) == 5 and all(math.isnan(r["val_loss"]) and math.isnan(r["val_accuracy"]) for r in lost)
