@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellscope.llm.sampling import hash_sample
 from cellscope.llm.wordscan import text_blocks
 from cellscope.sources.storage import ship_library
 from cellscope.sources.tables import read_table
@@ -188,16 +189,13 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> Lan
     """Fit on at most ``sample`` rows of ``doc_id, text, lang``, chosen by a hash of
     ``doc_id``; rows without text or language are left out."""
     ship_library(labelled.sparkSession)
-    chosen = (
-        labelled.where("text is not null and lang is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
-        .select("text", F.col("lang").cast("string").alias("lang"))
-    )
+    usable = labelled.where("text is not null and lang is not null")
+    chosen = hash_sample(usable, sample, "doc_id").select("text", F.col("lang").cast("string").alias("lang"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = pa.Table.from_batches(list(batches))
-        model = fit(texts.column(0), texts.column(1).to_pylist()) if texts.num_rows else None
+        whole = [b for b in batches if b.num_rows]
+        texts = pa.Table.from_batches(whole) if whole else None
+        model = fit(texts.column(0), texts.column(1).to_pylist()) if texts else None
         if model:
             row = [[model.languages], [model.table.tobytes()], [model.bias.tobytes()], [model.least]]
             yield pa.record_batch([pa.array(v) for v in row], names=["languages", "table", "bias", "least"])

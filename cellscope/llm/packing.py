@@ -10,11 +10,9 @@ where each partition starts. The second pass adds the two and cuts.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
-from struct import pack
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +20,35 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.llm.segment_ids import Lists, Remembered
+from cellscope.llm.wordscan import hash_spans, scan_words, text_blocks
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-#: Words whose ids a task remembers; it forgets them all when the table is full.
-REMEMBERED_WORDS = 600_000
-#: Characters of the texts whose new words are tokenised in one call.
-GROUP_CHARACTERS = 1_000_000
 #: A full stop or comma that ends a word is a token of its own.
-_STOP = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
+_LETTER, _STOP, _SPACE = (np.isin(np.arange(256), list(chars)) for chars in (range(65, 91), b".,", b" \n"))
+_LETTER[97:123] = True
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word, and where texts start among them; the stop that
+    ends a word before a space counts as a word."""
+    found = scan_words(data, offsets)
+    end = found.end_byte[found.end_byte < len(data)]
+    stop = end[_STOP[data[end - 1]] & _SPACE[data[end]]] - 1
+    stop = stop[(stop > 0) & _LETTER[data[stop - 1]]]
+    # A letter before the stop can belong to the text before.
+    stop = stop[~np.isin(stop, offsets)]
+    starts, ends = np.sort(np.append(found.first_byte, stop)), np.sort(np.append(found.end_byte, stop))
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, ends, found.text_start
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[found.first_byte] += 1
+    np.subtract.at(inside, found.end_byte, 1)
+    covered = data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
+    return hash_spans(covered, ends - starts, fold_case=True), starts, ends, np.searchsorted(starts, offsets)
 
 
 class WordIds:
@@ -47,56 +63,48 @@ class WordIds:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        words = [_STOP.sub(rb" \g<0>", (text or "").encode().lower()).split() for text in texts]
-        known = self._ids
-        fresh = set().union(*words).difference(known)
-        if fresh:
-            if len(known) + len(fresh) > REMEMBERED_WORDS:
-                known.clear()
-                fresh = set().union(*words)
-            names = list(fresh)
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in names], add_special_tokens=False)
-            for word, encoding in zip(names, found, strict=True):
-                ids = encoding.ids
-                known[word] = pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(known.__getitem__, line)) for line in words]
-
-
-def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
-    """Neighbouring texts of at most ``GROUP_CHARACTERS`` together, or a longer one alone."""
-    group: list[str | None] = []
-    room = GROUP_CHARACTERS
-    for text in texts:
-        value = text.as_py()
-        room -= len(value or "")
-        if group and room < 0:
-            yield group
-            group, room = [], GROUP_CHARACTERS - len(value or "")
-        group.append(value)
-    yield group
+        whole, *words = (self._encode([w])[0] for w in ("Ab  cD\n\tEf, g", "ab", "cd", "ef", ",", "g"))
+        if whole != [i for ids in words for i in ids]:
+            raise ValueError("the tokenizer must ignore case and white space")
+        self._known = Remembered(self._learn, self._forget)
+        self._forget()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        self._ids = Lists(np.uint32)
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = self._encode([w.lower().decode() for w in words])
+        self._ids.add(np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block of texts, end to end, and where each text's start."""
+        hashes, starts, ends, text_start = _words(data, offsets)
+        numbers = self._known.numbers(hashes, data, starts, ends)
+        before = np.append(0, np.cumsum(self._ids.sizes(numbers)))
+        return self._ids.take(numbers), before[text_start]
 
 
 def _tokenise(tokenizer_json: str, end_token: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, before, part = WordIds(tokenizer_json), 0, TaskContext.get().partitionId()
-        end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = batch.slice(at, 512)
-                ids = [x + end for group in _groups(rows.column(1)) for x in encoder.encode(group)]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                starts = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
+            for rows, data, offsets in text_blocks(batch.column(1)):
+                ids, first = encoder.encode(data, offsets)
+                ids = np.insert(ids, first[1:], end_token)
+                first = first + np.arange(len(first))
+                sizes = np.diff(first)
+                starts = before + first[:-1]
+                before += len(ids)
                 # Two bytes an id hold most vocabularies and halve what is stored.
-                wide = [np.frombuffer(x, "<u4") for x in ids]
-                small = [x.astype("<u2").tobytes() if not len(x) or x.max() < 65536 else x.tobytes() for x in wide]
+                ids = ids.astype("<u2" if ids.max() < 65536 else "<u4")
+                packed = [ids[a:b].tobytes() for a, b in zip(first.tolist(), first[1:].tolist())]
+                doc_ids = batch.column(0).slice(rows.start, len(sizes))
                 yield pa.record_batch(
-                    [pa.array([part] * len(ids), pa.int32()), pa.array(starts), rows.column(0), pa.array(sizes), pa.array(small, pa.binary())],
+                    [pa.array(np.full(len(sizes), part, np.int32)), pa.array(starts), doc_ids, pa.array(sizes), pa.array(packed, pa.binary())],
                     names=["part", "before", "doc_id", "doc_tokens", "ids"],
                 )
 
@@ -139,10 +147,12 @@ def pack_documents(
     Each row is a piece: ``doc_id``, its ``start`` among the document's ids, its
     ``length`` and ``ids_crc32``, the document's ``doc_tokens``, and its place:
     ``sequence_id`` and ``offset``. ``with_ids`` adds the ids, ``input_ids``. Null
-    and empty texts hold the end token alone; repeated rows are packed each."""
+    and empty texts hold the end token alone; repeated rows are packed each. The tokenizer
+    must ignore case and white space; others are refused."""
     ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
+    WordIds(tokenizer_json)
     tokens = pin(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _tokenise(tokenizer_json, end_token), "part int, before long, doc_id long, doc_tokens long, ids binary"

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellscope.llm.sampling import hash_sample
 from cellscope.sources.storage import pin
 from cellscope.sources.tables import read_table
 
@@ -184,10 +185,9 @@ def rule_verdict(rules: list[Rule]) -> Column:
 def fit_quality_rules(statistics: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> list[Rule]:
     """Learn from ``labels`` (``doc_id, quality``: 1 good, 0 bad) on at most
     ``sample`` rows chosen by a hash of ``doc_id``. No labels, no rules."""
+    labelled = statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
     rows = (
-        statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
+        hash_sample(labelled, sample, "doc_id")
         .select(*[F.expr(f"cast({sql} as double)").alias(name) for name, sql in FEATURES.items()], "quality")
         .collect()
     )

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.llm.recompression import window_anchors
+from cellscope.llm.sampling import hash_sample
 from cellscope.llm.wordscan import mix, scan_words, text_blocks, window_hashes
 from cellscope.sources.storage import ship_library
 from cellscope.sources.tables import read_table
@@ -70,7 +71,7 @@ def _frequent(spark: SparkSession, docs: DataFrame, size: int, sample: int) -> t
         varied = seen[times >= FREQUENT]
         yield pa.record_batch([pa.array([known.tobytes(), varied.tobytes()], pa.binary())], names=["values"])
 
-    chosen = docs.orderBy(F.xxhash64("id", "text_key")).limit(sample).select("text")
+    chosen = hash_sample(docs, sample, "id", "text_key").select("text")
     rows = chosen.coalesce(1).mapInArrow(count, "values binary").collect()
     return tuple(np.frombuffer(bytes(r[0]), np.uint64) for r in rows) if rows else (empty, empty)
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellscope.llm.sampling import hash_sample
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
 
@@ -121,7 +122,7 @@ def _solve(k: int):
 
 def _search(data: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of ``data`` for each row of ``asked``; all vectors have one length."""
-    rows = data.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").collect()
+    rows = hash_sample(data, SAMPLE, "id").select("id", "vector").collect()
     sample_ids, sample = np.array([r[0] for r in rows]), np.stack([np.frombuffer(bytes(r[1]), "<f8") for r in rows])
     pivots = np.unique(sample[:PIVOTS], axis=0)
     placed = pin(data.mapInArrow(_place(pivots), "cell int, far double, norm double, id long, vector binary"))
