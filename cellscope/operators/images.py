@@ -30,7 +30,7 @@ from cellscope.functions.imaging import affine_matrix, mirror, resize_nearest, t
 from cellscope.functions.png import UndecodableImage, decode_png
 from cellscope.functions.random import uniform, uniform_between
 from cellscope.sources.archive import image_candidates
-from cellscope.sources.storage import ship_library
+from cellscope.sources.storage import pin, ship_library
 
 OUT_ROWS = 256  # rows per yielded Arrow batch
 
@@ -116,6 +116,18 @@ def decoded_candidates(files: DataFrame, root: str, keep_pixels: bool = True) ->
     return decode_batches(cands, keep_pixels)
 
 
+def distinct_contents(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Candidates by what they hold: ``image_id, name, content_key`` of every file, and each
+    distinct content decoded once: ``content_key, height, width, data, reason``.
+
+    Contents are told apart by their SHA-256. Only the first file of each is read again."""
+    candidates = image_candidates(files, root)
+    keyed = pin(candidates.select("image_id", "name", "path", F.sha2("content", 256).alias("content_key")))
+    first = keyed.groupBy("content_key").agg(F.min("path").alias("path"))
+    chosen = candidates.select("path", "content").join(first, "path").select("content_key", "content")
+    return keyed.drop("path"), decode_batches(chosen)
+
+
 def decode_images(files: DataFrame, root: str) -> DataFrame:
     """One row per decodable candidate: image_id, label, height, width, data."""
     return (
