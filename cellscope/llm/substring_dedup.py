@@ -19,6 +19,7 @@ by one. The result does not depend on the sample.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -188,9 +189,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out
 
 
-def _cut(text: str | None, places: list[bytes] | None, size: int) -> tuple[bytes, int, int]:
+def _cut(raw: bytes, places: list[bytes] | None, size: int) -> tuple[bytes, int, int]:
     """The text without the words of its repeated windows, in its own layout."""
-    raw = (text or "").encode()
     if not places:
         return raw, len(raw.split()), 0
     data = np.frombuffer(raw, np.uint8)
@@ -240,20 +240,32 @@ def remove_repeats(
     ones named like the added ones. With ``digest_only`` the result is
     ``doc_id, n_words, n_removed, kept_sha256``: the hash of the kept words joined
     by one space."""
+    # Longer than any column's name, so that no added name meets one of the table.
+    own = "_" * (1 + max(map(len, docs.columns)))
     places = (
         repeated_windows(docs, size, sample)
         .groupBy("id", "text_key")
-        .agg(F.collect_list("places").alias("_places"))
-        .withColumnsRenamed({"id": "_id", "text_key": "_text_key"})
+        .agg(F.collect_list("places").alias(f"{own}places"))
+        .withColumnsRenamed({"id": f"{own}found_id", "text_key": f"{own}found_key"})
     )
     added = ["n_words", "n_removed"] + ["kept_sha256"] * digest_only
     base = docs.select("doc_id", "text") if digest_only else docs.drop(*added)
     keyed = base.withColumns(
-        {"_own_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_own_key": F.xxhash64("text")}
+        {f"{own}id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), f"{own}key": F.xxhash64("text")}
+    )
+    packed = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in keyed.schema])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole texts are most of what is shuffled here, so they travel compressed."""
+        for batch in batches:
+            texts = [None if t is None else zlib.compress(t.encode(), 1) for t in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+    joined = (
+        keyed.mapInArrow(pack, packed)
+        .join(places, (F.col(f"{own}id") == F.col(f"{own}found_id")) & (F.col(f"{own}key") == F.col(f"{own}found_key")), "left")
+        .select(*base.columns, f"{own}places")
     )
-    joined = keyed.join(
-        places, (keyed["_own_id"] == places["_id"]) & (keyed["_own_key"] == places["_text_key"]), "left"
-    ).select(*[keyed[c] for c in base.columns], "_places")
     names = [c for c in base.columns if not (digest_only and c == "text")]
     fields = [T.StructField(c, base.schema[c].dataType) for c in names]
     fields += [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
@@ -261,10 +273,11 @@ def remove_repeats(
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column("text"), batch.column("_places")
+            texts, found = batch.column("text"), batch.column(f"{own}places")
             kept, n_words, n_removed = [], [], []
             for text, where in zip(texts, found, strict=True):
-                value, n, removed = _cut(text.as_py(), where.as_py(), size)
+                raw = zlib.decompress(text.as_py()) if text.is_valid else b""
+                value, n, removed = _cut(raw, where.as_py(), size)
                 if digest_only:
                     value = hashlib.sha256(b" ".join(value.split())).hexdigest()
                 kept.append(value if text.is_valid or digest_only else None)
@@ -272,7 +285,7 @@ def remove_repeats(
                 n_removed.append(removed)
             columns = {c: batch.column(c) for c in names}
             if not digest_only:
-                columns["text"] = pa.array(kept, pa.binary()).cast(texts.type)
+                columns["text"] = pa.array(kept, pa.binary()).cast(pa.string())
             columns |= {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
             if digest_only:
                 columns["kept_sha256"] = pa.array(kept, pa.string())

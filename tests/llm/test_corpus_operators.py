@@ -61,6 +61,13 @@ def test_removed_passages_equal_brute_force(docs, sample):
     assert rows(substring_dedup.remove_repeats(docs, sample=sample, digest_only=True)) == sorted(want, key=repr)
 
 
+def test_removing_passages_keeps_columns_of_any_name(spark):
+    passage = " ".join(f"w{i}" for i in range(35))
+    docs = spark.createDataFrame([(1, f"a {passage}\nz", 5), (2, passage, None), (3, None, 7)], "doc_id int, text string, _places int")
+    found = substring_dedup.remove_repeats(docs.withColumn("_id", F.lit("x")))
+    assert rows(found) == sorted([(1, "a z", 5, "x", 37, 35), (2, "", None, "x", 35, 35), (3, None, 7, "x", 0, 0)], key=repr)
+
+
 @pytest.mark.parametrize("kept_bits", [0xFFFFFFFF, 0xFFFFFFFF << 32])
 def test_windows_equal_in_half_their_hash_stay(monkeypatch, kept_bits):
     whole = substring_dedup.window_hashes
