@@ -13,6 +13,7 @@ import struct
 import zlib
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -37,27 +38,32 @@ def _chunks(data: bytes):
         pos += 12 + length
 
 
-def _paeth_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = bytearray(line.tobytes())
-    up = prior.tobytes()
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        b = up[i]
-        c = up[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-        out[i] = (out[i] + pred) & 0xFF
-    return np.frombuffer(bytes(out), dtype=np.uint8)
-
-
-def _average_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = bytearray(line.tobytes())
-    up = prior.tobytes()
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        out[i] = (out[i] + ((a + up[i]) >> 1)) & 0xFF
-    return np.frombuffer(bytes(out), dtype=np.uint8)
+def _along_diagonals(kinds: np.ndarray, data: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the filters of an image whose pixels need their left neighbour and the row above.
+
+    A pixel's neighbours lie on the two diagonals before its own, so each diagonal
+    is restored at once. ``slant[d + 2, y + 1]`` holds row y's pixel on diagonal d."""
+    height, width = data.shape[0], data.shape[1] // bpp
+    slant = np.zeros((width + height + 1, height + 1, bpp), dtype=np.int16)
+    down, right, lane = slant.strides
+    pixels = as_strided(slant[2:, 1:], (height, width, bpp), (down + right, down, lane))
+    pixels[:] = data.reshape(height, width, bpp)
+    by_kind = [(kinds == k)[:, None] for k in range(4)]
+    used = [k for k in range(4) if by_kind[k].any()]
+    for d in range(width + height - 1):
+        top, end = max(0, d - width + 1), min(height, d + 1)
+        left, up, corner = slant[d + 1, top + 1 : end + 1], slant[d + 1, top:end], slant[d, top:end]
+        to_left, to_up = up - corner, left - corner
+        to_corner = np.abs(to_left + to_up)
+        to_left, to_up = np.abs(to_left), np.abs(to_up)
+        guess = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        for k in used:
+            other = (0, left, up, (left + up) >> 1)[k]
+            np.copyto(guess, other, where=by_kind[k][top:end])
+        here = slant[d + 2, top + 1 : end + 1]
+        here += guess
+        here &= 0xFF
+    return pixels.astype(np.uint8).reshape(height, width * bpp)
 
 
 def _sub_row(line: np.ndarray, bpp: int) -> np.ndarray:
@@ -75,6 +81,10 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     data = rows[:, 1:]
     if not kinds.any():
         return data.copy()
+    if kinds.max() > 4:
+        raise UndecodableImage("unknown filter type")
+    if kinds.max() > 2:
+        return _along_diagonals(kinds, data, bpp)
     out = np.empty((height, stride), dtype=np.uint8)
     prior = np.zeros(stride, dtype=np.uint8)
     for r in range(height):
@@ -82,17 +92,9 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
         if kind == 0:
             cur = line
         elif kind == 1:
-            if stride % bpp:
-                raise UndecodableImage("bad row size")
             cur = _sub_row(line, bpp)
-        elif kind == 2:
-            cur = line + prior
-        elif kind == 3:
-            cur = _average_row(line, prior, bpp)
-        elif kind == 4:
-            cur = _paeth_row(line, prior, bpp)
         else:
-            raise UndecodableImage("unknown filter type")
+            cur = line + prior
         out[r] = cur
         prior = out[r]
     return out

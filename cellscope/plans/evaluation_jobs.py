@@ -7,10 +7,12 @@ bytes) and the registry's orientation column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellscope.operators import ensemble
 from cellscope.operators import evaluation as ev
-from cellscope.sources.archive import archive_root
+from cellscope.operators.calibration import calibrate
+from cellscope.sources.archive import CLASS_LABELS, archive_root, with_archive_columns
 from cellscope.sources.storage import scratch_path
 from cellscope.sources.tables import cell_images, image_scores, training_runs
 
@@ -234,3 +236,14 @@ SELECT run_id, count(*) AS n, count(*) FILTER (WHERE n_runs > 1) AS n_shared,
        any_value(own_area) AS run_roc_auc, any_value(shared_area) AS ensemble_roc_auc
 FROM both_scores LEFT JOIN areas USING (run_id)
 GROUP BY run_id"""
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often cells with a given score really are infected, for each registered run.
+
+    Uses the run's last epoch with usable scores. Per run and distinct score: its images, the
+    infected ones among them, and the probability, which never falls as the score rises."""
+    scores, files, runs, root = _inputs(spark, tables_dir)
+    diagnosed = with_archive_columns(files, root).where(F.col("top").isin(*CLASS_LABELS)).select("path")
+    registered = scores.join(runs.select("run_id"), "run_id", "left_semi")
+    return calibrate(ev.final_epoch_rows(ev.matched_scores(registered, diagnosed, runs, root, valid_only=True)))

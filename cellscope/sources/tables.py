@@ -51,3 +51,8 @@ def stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopped_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved tensors of the stopped runs, with their optimiser moments."""
     return read_table(spark, tables_dir, "stopped_checkpoints")
+
+
+def partner_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files sent by partner sites in their own formats: path, site, diagnosis, content."""
+    return read_table(spark, tables_dir, "partner_images")
