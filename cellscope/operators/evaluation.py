@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.ordering import sequence_within
 from cellscope.operators.registry import latest_runs
 from cellscope.sources.archive import NEGATIVE_CLASS, POSITIVE_CLASS, percent_decoded, with_archive_columns
+from cellscope.sources.storage import pin
 
 GROUP = ("run_id", "epoch")
 CLIP = 1e-7
@@ -448,26 +449,30 @@ def unmatched_scores(scores: DataFrame, files: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ whole evaluation
 def evaluate_runs(matched: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per run, on its highest scored epoch: counts, invalid rows, ratios and
-    exact ROC AUC."""
-    last = final_epoch_rows(matched)
-    valid = threshold_scores(last.where(is_valid_score(F.col("score"))), threshold)
-    invalid = last.where(~is_valid_score(F.col("score")) | F.col("score").isNull()).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n_invalid")
-    )
-    runs_epochs = last.select(*GROUP).distinct()
-    counts = confusion_counts(valid)
-    auc = roc_auc(valid.select(*GROUP, "label", "score")).select(*GROUP, F.col("auc").alias("roc_auc"))
+    exact ROC AUC.
+
+    All of it follows from one pass over the scores, which counts the images of each
+    distinct score; invalid scores count as null."""
+    score = F.when(is_valid_score(F.col("score")), F.col("score"))
+    last = final_epoch_rows(pin(score_counts(matched.withColumn("score", score))))
+    running = _descending_totals(last.where(F.col("score").isNotNull()), GROUP)
+    rows = running.unionByName(last.where(F.col("score").isNull()), allowMissingColumns=True)
+    pos, neg, valid = F.col("pos"), F.col("neg"), F.col("score").isNotNull()
+    high = F.col("score") > F.lit(threshold)
+    # Pairs ordered correctly, twice: a tie counts half.
+    ordered = (neg * (F.lit(2) * F.col("cum_pos") - pos)).cast("double")
+    amount = lambda value, where: F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("bigint")
     base = (
-        runs_epochs.join(counts, list(GROUP), "left")
-        .join(invalid, list(GROUP), "left")
-        .join(auc, list(GROUP), "left")
-    )
-    zero = F.lit(0).cast("bigint")
-    base = base.select(
-        *GROUP,
-        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("tn", "fp", "fn", "tp")],
-        F.coalesce(F.col("n_invalid").cast("bigint"), zero).alias("n_invalid"),
-        "roc_auc",
+        rows.groupBy(*GROUP)
+        .agg(
+            amount(neg, ~high).alias("tn"), amount(neg, high).alias("fp"),
+            amount(pos, ~high).alias("fn"), amount(pos, high).alias("tp"),
+            amount(pos + neg, ~valid).alias("n_invalid"), F.sum(ordered).alias("ordered"),
+        )
+        .withColumn(
+            "roc_auc", _ratio(F.col("ordered"), F.lit(2.0) * (F.col("tp") + F.col("fn")) * (F.col("tn") + F.col("fp")))
+        )
+        .drop("ordered")
     )
     rated = ratios_from_counts(base)
     return rated.select(
