@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.llm.segment_ids import Lists, Remembered
-from cellscope.llm.wordscan import hash_spans, scan_words, text_blocks
+from cellscope.llm.wordscan import hash_spans, text_blocks, word_edges
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
 
@@ -35,20 +36,17 @@ _LETTER[97:123] = True
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word, and where texts start among them; the stop that
     ends a word before a space counts as a word."""
-    found = scan_words(data, offsets)
-    end = found.end_byte[found.end_byte < len(data)]
+    solid, opens, closes = word_edges(data, offsets)
+    end = np.flatnonzero(closes[:-1]) + 1
     stop = end[_STOP[data[end - 1]] & _SPACE[data[end]]] - 1
     stop = stop[(stop > 0) & _LETTER[data[stop - 1]]]
     # A letter before the stop can belong to the text before.
     stop = stop[~np.isin(stop, offsets)]
-    starts, ends = np.sort(np.append(found.first_byte, stop)), np.sort(np.append(found.end_byte, stop))
+    opens[stop] = closes[stop - 1] = True
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, ends, found.text_start
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[found.first_byte] += 1
-    np.subtract.at(inside, found.end_byte, 1)
-    covered = data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-    return hash_spans(covered, ends - starts, fold_case=True), starts, ends, np.searchsorted(starts, offsets)
+        return np.zeros(0, np.uint64), starts, ends, np.zeros(len(offsets), np.int64)
+    return hash_spans(data[solid], ends - starts, fold_case=True), starts, ends, np.searchsorted(starts, offsets)
 
 
 class WordIds:
@@ -87,10 +85,16 @@ class WordIds:
         return self._ids.take(numbers), before[text_start]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The process's encoder: tasks that run one after another in a worker share the words met so far."""
+    return WordIds(tokenizer_json)
+
+
 def _tokenise(tokenizer_json: str, end_token: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, before, part = WordIds(tokenizer_json), 0, TaskContext.get().partitionId()
+        encoder, before, part = word_ids(tokenizer_json), 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows, data, offsets in text_blocks(batch.column(1)):
                 ids, first = encoder.encode(data, offsets)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 #: Pieces that a task remembers; it forgets them all when there are more.
 REMEMBERED = 1_000_000
@@ -50,7 +51,12 @@ class Remembered:
         """The number of the piece in each span of ``data``, which ``hashes`` tell apart."""
         if not len(starts):
             return np.zeros(0, np.int64)
-        found, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct = pa.array(hashes).dictionary_encode()
+        found, inverse = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        # Hashes are numbered as they appear, so a new one raises the highest number so far.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))
+        order = np.argsort(found)
+        found, first = found[order], first[order]
         if len(self._hashes) + len(found) > REMEMBERED:
             self._forget()
             self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -66,7 +72,9 @@ class Remembered:
             self._hashes = np.insert(self._hashes, place[fresh], found[fresh])
             self._numbers = np.insert(self._numbers, place[fresh], named)
             place = np.searchsorted(self._hashes, found)
-        return self._numbers[place][inverse]
+        numbers = np.empty(len(found), np.int64)
+        numbers[order] = self._numbers[place]
+        return numbers[inverse]
 
 
 class Lists:

@@ -73,8 +73,8 @@ def hash_spans(covered: np.ndarray, sizes: np.ndarray, fold_case: bool = False)
     return mix(np.add.reduceat(codes * powers[place], inner) + sizes.astype(np.uint64))
 
 
-def scan_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Find and hash every word of a block. ``fold_case`` lower-cases A-Z only."""
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes of a block belong to words, which open one and which close one."""
     solid = _SOLID[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
@@ -82,6 +82,12 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     opens[1:] &= ~solid[:-1] | edge[1:-1]
     closes = solid.copy()
     closes[:-1] &= ~solid[1:] | edge[1:-1]
+    return solid, opens, closes
+
+
+def scan_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+    """Find and hash every word of a block. ``fold_case`` lower-cases A-Z only."""
+    solid, opens, closes = word_edges(data, offsets)
     first, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if not len(first):
         return Words(np.zeros(0, np.uint64), first, end, np.zeros(len(offsets), np.int64))

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import byte_bpe, language_id, license_rules, license_scan, near_dups, packing, preference_format
 from cellscope.llm import quality_rules, substring_dedup, token_counts, vector_search
+from cellscope.llm.wordscan import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,6 +179,21 @@ def test_packing_round_trip(docs, none):
     assert packing.pack_documents(none, file).count() == 0
 
 
+def test_packing_encodes_a_word_once_in_a_process(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    texts = pa.array(["Cells, cells and a slide.", "", "a slide. And"])
+    ((_, data, offsets),) = text_blocks(texts)
+    ids, first = packing.word_ids(tokenizer_json).encode(data, offsets)
+    whole = Tokenizer.from_str(tokenizer_json).encode_batch(texts.to_pylist(), add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in pairwise(first)] == [e.ids for e in whole]
+    monkeypatch.setattr(packing.WordIds, "_encode", None)
+    again, _ = packing.word_ids(str(tokenizer_json.encode(), "utf-8")).encode(data, offsets)
+    assert again.tolist() == ids.tolist()
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(spark, none):
     import tiktoken
 
