@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.llm.components import connected_components
-from cellscope.llm.shingles import compared, links_across_parts, sets_of, shingle_sets
+from cellscope.llm.shingles import compared, links_across_parts, pack_texts, sets_of, shingle_sets
 from cellscope.llm.wordscan import mix
 from cellscope.sources.storage import pin, ship_library
 from cellscope.sources.tables import read_table
@@ -98,7 +98,7 @@ def _sketch(width: int, percent: int):
 def _meeting_blocks(first: DataFrame, percent: int) -> DataFrame:
     """``class_id, n_shingles, key, times``: the blocks by which each set meets every set
     that it can link with."""
-    # Nearly all blocks are alone, so they travel without anything but their set.
+    # Nearly all blocks are alone, so they travel once and without anything but their set.
     entries = first.select("class_id", F.explode("keys").alias("key"))
     band = F.col("key").bitwiseAND(63)
     sizes = first.select("class_id", "n_shingles")
@@ -107,9 +107,9 @@ def _meeting_blocks(first: DataFrame, percent: int) -> DataFrame:
     agree = blocks - F.floor(F.col("n_shingles") * (100 - percent) / percent)
     # The second pass counts only the sets that the first one left.
     for _ in range(2):
-        shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
         met = (
-            entries.join(shared, "key")
+            entries.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key")))
+            .where("times > 1")
             .groupBy("class_id", band.alias("band"))
             .agg(F.array_sort(F.collect_list(F.struct("times", "key"))).alias("met"))
             .join(sizes, "class_id")
@@ -140,8 +140,9 @@ def similar_texts(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFra
     members = _meeting_blocks(first, percent)
     met = members.groupBy("class_id").agg(F.sum("times").alias("meets"))
     members = pin(members.join(met, "class_id"))
+    packed = texts.mapInArrow(pack_texts, "doc_id long, text binary")
     sets = pin(
-        texts.join(met, texts["doc_id"] == met["class_id"], "left_semi").mapInArrow(
+        packed.join(met, packed["doc_id"] == met["class_id"], "left_semi").mapInArrow(
             sets_of(width), "class_id long, shingles array<long>"
         )
     )

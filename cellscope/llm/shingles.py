@@ -6,6 +6,7 @@ with fewer words counts as one run. Runs are 52-bit hashes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -51,12 +52,26 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, np.ndarra
             yield slice(rows.start + first, rows.stop + first), *_distinct_shingles(data, offsets, width)
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (id, text) with compressed texts, to shuffle whole texts in less space."""
+    for batch in batches:
+        texts = [None if t is None else zlib.compress(t.encode(), 1) for t in batch.column(1).to_pylist()]
+        yield batch.set_column(1, "text", pa.array(texts, pa.binary()))
+
+
+def _unpacked(texts: pa.Array) -> pa.Array:
+    if pa.types.is_binary(texts.type):
+        return pa.array([None if t is None else zlib.decompress(t) for t in texts.to_pylist()], pa.large_string())
+    return texts
+
+
 def sets_of(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function from rows of (id, text) to rows of (class_id, shingles)."""
+    """Arrow function from rows of (id, text) to rows of (class_id, shingles). Texts may
+    be packed by ``pack_texts``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, shingles, starts in shingle_sets(batch.column(1), width):
+            for rows, shingles, starts in shingle_sets(_unpacked(batch.column(1)), width):
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(rows.start, rows.stop - rows.start),

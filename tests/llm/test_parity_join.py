@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from cellscope.llm import parity_join
 from cellscope.llm.parity_join import similar_texts
+from cellscope.llm.shingles import pack_texts, sets_of
 
 SCHEMA = "doc_id long, text string, class_id string, key int"
 
@@ -62,3 +65,26 @@ def test_repeated_and_missing_numbers(spark):
 
 def test_no_rows(spark):
     assert similar_texts(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_packed_texts_are_smaller_and_keep_their_sets():
+    texts = [None, "", "one", "Été à la mer " * 50, " ".join(f"word{i % 90}" for i in range(900))]
+    batch = pa.record_batch({"doc_id": pa.array(range(5), pa.int64()), "text": pa.array(texts)})
+    (packed,) = pack_texts(iter([batch]))
+    assert 3 * packed.nbytes < batch.nbytes
+    assert list(sets_of(3)(iter([packed]))) == list(sets_of(3)(iter([batch])))
+
+
+def test_block_keys_are_shuffled_once_a_pass(spark, monkeypatch, capsys):
+    def shown(table):
+        table.explain()
+        return pin(table)
+
+    pin = parity_join.pin
+    monkeypatch.setattr(parity_join, "pin", shown)
+    # Sets 1 and 2 agree in all blocks of band 4, set 3 in none.
+    keys = {1: [4 + 64 * i for i in range(6)], 2: [4 + 64 * i for i in range(6)], 3: [4 + 64 * i for i in range(9, 15)]}
+    first = spark.createDataFrame([(i, 20, k) for i, k in keys.items()], "class_id long, n_shingles long, keys array<long>")
+    met = parity_join._meeting_blocks(first, 90).collect()
+    assert {(row.class_id, row.times) for row in met} == {(1, 2), (2, 2)}
+    assert capsys.readouterr().out.count("hashpartitioning(key") == 2
