@@ -14,9 +14,11 @@ from cellscope.operators import history as hist
 from cellscope.operators.training import (
     CHECKPOINT_SCHEMA,
     Settings,
+    in_shards,
     new_run,
     ranked_runs,
     train,
+    train_epoch,
     train_runs,
     unfinished_runs,
 )
@@ -157,6 +159,26 @@ def test_runs_side_by_side_equal_runs_alone_and_are_ranked(spark, tmp_path):
     )
 
 
+def test_an_epoch_takes_as_many_jobs_for_any_number_of_partitions(spark):
+    images = made_up_images(spark, 20).selectExpr("*", "24 AS height", "24 AS width")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    states, jobs = [], []
+    try:
+        for partitions in (2, 12):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.sparkContext.setJobGroup(f"epoch over {partitions}", "")
+            states.append(train_epoch(in_shards(images, 2), {"run": new_run(SMALL)}, 1)["run"])
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"epoch over {partitions}")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert jobs[0] == jobs[1] > 0
+    assert states[0].keys() == states[1].keys() == new_run(SMALL).state.keys() | {("metrics", "", "")}
+    assert all(np.array_equal(states[0][key], states[1][key]) for key in states[0])
+
+
 def test_too_small_batches_are_refused():
     with pytest.raises(ValueError, match="too small"):
         Settings(batch_size=8, shards=8)
