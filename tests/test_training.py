@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -179,6 +180,25 @@ def test_an_epoch_takes_as_many_jobs_for_any_number_of_partitions(spark):
     assert all(np.array_equal(states[0][key], states[1][key]) for key in states[0])
 
 
+def test_runs_write_their_checkpoints_side_by_side(spark, tmp_path, monkeypatch):
+    from cellscope.operators import training
+
+    real, both = training.write_once, threading.Barrier(2, timeout=60)
+
+    def waits_for_the_other(df, path):
+        if "run_id=" in path:
+            both.wait()
+        real(df, path)
+
+    monkeypatch.setattr(training, "write_once", waits_for_the_other)
+    once = replace(SMALL, max_epochs=1)
+    runs = {"a": new_run(once), "b": new_run(replace(once, batch_size=4))}
+    train_runs(made_up_images(spark, 20), runs, f"{tmp_path}/runs")
+    for folder in ("checkpoints", "restored"):
+        kept = spark.read.parquet(f"{tmp_path}/runs/{folder}").groupBy("run_id").count()
+        assert sorted(map(tuple, kept.collect())) == [("a", 22), ("b", 22)]
+
+
 def test_too_small_batches_are_refused():
     with pytest.raises(ValueError, match="too small"):
         Settings(batch_size=8, shards=8)
